@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellcycles.operators import changes, dashboards, gold
 from cellcycles.plans.pipeline import Pipeline
+from cellcycles.plans.reference_views import stages
 
 # Earlier load of ``table_change_rows``: rows ingested before this instant (UTC).
 DEFAULT_CHANGE_CUTOFF = "2022-07-01 00:00:00"
@@ -81,3 +82,60 @@ def table_change_rows(spark: SparkSession, root: str, cutoff: str = DEFAULT_CHAN
     old = gold.gold_charge_cycles(bronze_profile_samples(early, pipe.runs, "charge", pipe.runs_small))
     new = gold.gold_charge_cycles(bronze)
     return changes.table_change_rows(old, new, "CycleNumber")
+
+
+
+# --- reference SQL (DuckDB, raw tables as views) ---------------------------
+_BAND = r"""CASE WHEN t IS NULL OR (NOT isnan(t) AND t <= 0) THEN NULL WHEN isnan(t) THEN '10C5FF'
+  WHEN round_even(t, 0) BETWEEN 0 AND 9 THEN 'FFFB10' WHEN t BETWEEN 9 AND 15 THEN 'FFB710'
+  WHEN t BETWEEN 15 AND 80 THEN 'FF4A10' ELSE '10C5FF' END"""
+
+DASHBOARD_CYCLE_TEMPERATURE_SQL = stages() + f"""
+SELECT CycleNumber,
+  '<div style="background-color:#' || ({_BAND}) || ';  text-align:center;"> ' || CASE WHEN isnan(t) THEN 'NaN' ELSE format('{{:,.0f}}', t) END || '</div>'
+    AS "Cycle Temperature"
+FROM (SELECT CycleNumber, CycleTemperatue_Max AS t FROM gcharge) WHERE t > 0
+ORDER BY CycleNumber LIMIT 400"""
+
+DASHBOARD_PROFILE_CYCLES_SQL = stages() + r"""
+SELECT CycleNumber AS Id, CycleCurrent_Median AS Current, CycleVoltage_Median AS Voltage,
+  CycleTemperatue_Median AS Temperature, CycleDuration AS Duration, Profile FROM gcharge"""
+
+DASHBOARD_CELL_CYCLES_SQL = stages() + r"""
+SELECT CycleNumber AS Id, CycleCurrent_Median AS Current, CycleVoltage_Median AS Voltage,
+  CycleTemperatue_Median AS Temperature, CycleDuration AS Duration, Manufacture FROM gcells WHERE Manufacture = 'NMC'"""
+
+DISTINCT_CYCLES_SQL = stages() + "SELECT DISTINCT CycleNumber FROM gcells WHERE Manufacture = 'NMC'"
+
+TEMPERATURE_BAND_COUNTS_SQL = stages() + f"""
+SELECT coalesce({_BAND}, 'none') AS band, count(*) AS cycles, min(CycleNumber) AS lowest_cycle
+FROM (SELECT CycleNumber, CycleTemperatue_Max AS t FROM gcharge) GROUP BY 1"""
+
+HOTTEST_CYCLES_SQL = stages() + r"""
+SELECT (row_number() OVER (ORDER BY CycleTemperatue_Max DESC, CycleNumber))::INTEGER AS rank, CycleNumber, Profile,
+  CycleTemperatue_Max, CycleAmbientTemperature, CycleTemperatue_Max - CycleAmbientTemperature AS rise
+FROM gprofiles WHERE CycleTemperatue_Max IS NOT NULL AND NOT isnan(CycleTemperatue_Max)
+QUALIFY rank <= 20"""
+
+AMBIENT_PROFILE_SUMMARY_SQL = stages() + r"""
+SELECT CASE GROUPING(CycleAmbientTemperature, Profile) WHEN 0 THEN 'detail' WHEN 1 THEN 'ambient' ELSE 'total' END
+    AS level,
+  CycleAmbientTemperature, Profile, count(*) AS cycles, median(CycleDuration::DOUBLE) AS median_duration_h,
+  avg(CASE WHEN NOT isnan(CycleTemperatue_Max) THEN CycleTemperatue_Max END) AS mean_peak_temp
+FROM gprofiles GROUP BY ROLLUP (CycleAmbientTemperature, Profile)"""
+
+CHEMISTRY_TEMPERATURE_MATRIX_SQL = stages() + r"""
+SELECT CycleStaticTemperatue,
+  median(x) FILTER (WHERE Manufacture = 'LFP') AS LFP, median(x) FILTER (WHERE Manufacture = 'NCA') AS NCA,
+  median(x) FILTER (WHERE Manufacture = 'NMC') AS NMC
+FROM (SELECT *, CASE WHEN NOT isnan(CycleTemperatue_Median) THEN CycleTemperatue_Median END AS x FROM gcells)
+GROUP BY CycleStaticTemperatue"""
+
+CYCLE_COUNT_ROLLUP_SQL = stages() + r"""
+SELECT CASE GROUPING(Chemistry, Temperature) WHEN 0 THEN 'detail' WHEN 1 THEN 'chemistry' ELSE 'total' END AS level,
+  Chemistry, Temperature, count(DISTINCT Chemistry || '|' || Idx::VARCHAR) AS runs, count(*) AS samples
+FROM bcells GROUP BY ROLLUP (Chemistry, Temperature)"""
+
+DENSE_CYCLE_RENUMBER_SQL = stages() + r"""
+SELECT CycleNumber AS OldIdx, (dense_rank() OVER (ORDER BY CycleNumber))::INTEGER AS NewIdx, CycleTemperatue_Max
+FROM gcharge"""

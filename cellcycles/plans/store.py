@@ -35,7 +35,7 @@ class Store:
         return f"{self.location}/{table.lower()}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def _create(self, table: str, if_not_exists: bool) -> None:
         tier, ddl = ALL_TABLES[table]

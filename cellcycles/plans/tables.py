@@ -14,6 +14,7 @@ from cellcycles.operators import silver as silver_ops
 from cellcycles.plans import refresh
 from cellcycles.plans.pipeline import Pipeline
 from cellcycles.plans.store import Store
+from cellcycles.plans.reference_views import DEDUP, stages, strict_parts
 from cellcycles.schemas import CHEMISTRY_TABLES
 
 
@@ -175,3 +176,91 @@ def row_count_reconciliation(spark: SparkSession, root: str, store: Store | None
     store = _store(spark, store)
     refresh.full_refresh(Pipeline(spark, root), store)
     return refresh.row_count_reconciliation(store)
+
+
+# --- reference SQL (DuckDB, raw tables as views); Id values are open and not stated
+
+_STAGES = stages()
+
+BRONZE_CHARGE_SAMPLES_SQL = _STAGES + "SELECT * FROM bcharge"
+BRONZE_DISCHARGE_SAMPLES_SQL = _STAGES + "SELECT * FROM bdischarge"
+BRONZE_IMPEDANCE_SAMPLES_SQL = _STAGES + "SELECT * FROM bimpedance"
+BRONZE_CELL_SAMPLES_SQL = _STAGES + "SELECT * FROM bcells"
+SILVER_PROFILE_SAMPLES_SQL = _STAGES + r"""
+SELECT VoltageMeasured, CurrentMeasured, TemperatureMeasured, CurrentCharge, VoltageCharge,
+       NULL::DOUBLE AS CurrentLoad, NULL::DOUBLE AS VoltageLoad, Duration, Profile, Idx, FileName, AmbientTemperature
+FROM bcharge
+UNION ALL
+SELECT VoltageMeasured, CurrentMeasured, TemperatureMeasured, NULL::DOUBLE, NULL::DOUBLE, CurrentLoad, VoltageLoad,
+       Duration, Profile, Idx, FileName, AmbientTemperature
+FROM bdischarge"""
+SILVER_IMPEDANCE_SQL = _STAGES + "SELECT Profile, Idx, FileName, AmbientTemperature, " + ", ".join(
+    strict_parts(c, c)
+    for c in ("SenseCurrent", "BatteryCurrent", "CurrentRatio", "BatteryImpedance", "RectifiedImpedance")
+) + " FROM bimpedance"
+SILVER_CELL_SAMPLES_SQL = _STAGES + r"""
+SELECT Chemistry, Time, TestTime, StepTime, StepIndex, Voltage, Current, SurfaceTemperature,
+       TRY_CAST(NULLIF(regexp_replace(Temperature, '[^0-9]', '', 'g'), '') AS INTEGER) AS Temperature, Idx, FileName
+FROM bcells"""
+
+GOLD_CHARGE_CYCLES_SQL = _STAGES + "SELECT * FROM gcharge"
+
+GOLD_DISCHARGE_CYCLES_SQL = _STAGES + "SELECT * FROM gdischarge"
+
+GOLD_CELL_CYCLES_SQL = _STAGES + "SELECT * FROM gcells"
+
+GOLD_IMPEDANCE_CYCLES_SQL = _STAGES + f"""
+, simp AS (SELECT Idx, AmbientTemperature, {strict_parts('BatteryImpedance', 'BatteryImpedance')},
+                  {strict_parts('RectifiedImpedance', 'RectifiedImpedance')} FROM bimpedance)
+SELECT Idx AS CycleNumber, count(*) AS rows, count(*) FILTER (WHERE BatteryImpedance_Real IS NULL) AS unparsed,
+  median(BatteryImpedance_Real) AS BatteryImpedance_Real_Median,
+  median(BatteryImpedance_Magnitude) AS BatteryImpedance_Magnitude_Median,
+  median(RectifiedImpedance_Real) AS RectifiedImpedance_Real_Median,
+  median(RectifiedImpedance_Magnitude) AS RectifiedImpedance_Magnitude_Median,
+  min(AmbientTemperature) AS CycleAmbientTemperature
+FROM simp GROUP BY Idx"""
+
+DEDUP_PROFILE_SAMPLES_SQL = "WITH " + DEDUP + "\nSELECT * FROM dedup"
+
+REFRESH_BRONZE_PROFILES_SQL = _STAGES + r"""
+SELECT 'Bronze_NASA_charge' AS table_name, count(*) AS row_count, count(DISTINCT Idx) AS run_count FROM bcharge
+UNION ALL SELECT 'Bronze_NASA_discharge', count(*), count(DISTINCT Idx) FROM bdischarge
+UNION ALL SELECT 'Bronze_NASA_impedance', count(*), count(DISTINCT Idx) FROM bimpedance"""
+
+REFRESH_BRONZE_CELLS_SQL = _STAGES + r"""
+, chem AS (SELECT unnest(['LFP', 'NCA', 'NMC']) AS c)
+SELECT 'Bronze_Stf_' || c || '_discharge' AS table_name,
+  CASE WHEN c IN (SELECT chemistry FROM cidx) THEN (SELECT count(*) FROM bcells WHERE Chemistry = c) END AS row_count,
+  CASE WHEN c IN (SELECT chemistry FROM cidx) THEN (SELECT count(DISTINCT Idx) FROM bcells WHERE Chemistry = c) END
+    AS run_count
+FROM chem"""
+
+COMPACT_BRONZE_SQL = _STAGES + r"""
+SELECT 'Bronze_NASA_charge' AS table_name, count(*) AS row_count FROM bcharge
+UNION ALL SELECT 'Bronze_NASA_discharge', count(*) FROM bdischarge
+UNION ALL SELECT 'Bronze_NASA_impedance', count(*) FROM bimpedance
+UNION ALL SELECT 'Bronze_Stf_' || c || '_discharge', (SELECT count(*) FROM bcells WHERE Chemistry = c)
+FROM (SELECT unnest(['LFP', 'NCA', 'NMC']) AS c)"""
+
+REFRESH_SILVER_SQL = _STAGES + r"""
+SELECT 'Silver_NASA_charge' AS table_name, count(*) AS row_count FROM bcharge
+UNION ALL SELECT 'Silver_NASA_discharge', count(*) FROM bdischarge
+UNION ALL SELECT 'Silver_NASA_impedance', count(*) FROM bimpedance
+UNION ALL SELECT 'Silver_Stf_' || c || '_discharge', (SELECT count(*) FROM bcells WHERE Chemistry = c)
+FROM (SELECT unnest(['LFP', 'NCA', 'NMC']) AS c) WHERE c IN (SELECT chemistry FROM cidx)"""
+
+REFRESH_GOLD_SQL = _STAGES + r"""
+SELECT 'Gold_NASA_charge_cycles' AS table_name, count(DISTINCT Idx) AS row_count FROM bcharge
+UNION ALL SELECT 'Gold_NASA_discharge_cycles', count(DISTINCT Idx) FROM bdischarge
+UNION ALL SELECT 'Gold_Stf_' || c || '_discharge_cycles', (SELECT count(DISTINCT Idx) FROM bcells WHERE Chemistry = c)
+FROM (SELECT unnest(['LFP', 'NCA', 'NMC']) AS c) WHERE c IN (SELECT chemistry FROM cidx)"""
+
+ROW_COUNT_RECONCILIATION_SQL = _STAGES + r"""
+SELECT 'Bronze_NASA_charge' AS bronze_table, count(*) AS bronze_rows, count(*) AS silver_rows,
+  count(DISTINCT Idx) AS bronze_runs, count(DISTINCT Idx) AS gold_rows, true AS ok FROM bcharge
+UNION ALL SELECT 'Bronze_NASA_discharge', count(*), count(*), count(DISTINCT Idx), count(DISTINCT Idx), true FROM bdischarge
+UNION ALL SELECT 'Bronze_NASA_impedance', count(*), count(*), count(DISTINCT Idx), NULL, true FROM bimpedance
+UNION ALL SELECT 'Bronze_Stf_' || c || '_discharge', (SELECT count(*) FROM bcells WHERE Chemistry = c),
+  (SELECT count(*) FROM bcells WHERE Chemistry = c), (SELECT count(DISTINCT Idx) FROM bcells WHERE Chemistry = c),
+  (SELECT count(DISTINCT Idx) FROM bcells WHERE Chemistry = c), true
+FROM (SELECT unnest(['LFP', 'NCA', 'NMC']) AS c)"""
