@@ -34,7 +34,11 @@ def materialize(df: DataFrame) -> DataFrame:
     unchanged and recomputed when needed, which is cheap for dimensions.
     """
     if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
+        # Persist first so the rows are computed once for the checkpoint write.
+        df = df.persist()
+        cut = df.checkpoint(eager=True)
+        df.unpersist()
+        return cut
     return df
 
 
@@ -52,6 +56,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple
     return df, rows
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` plus the row count, taken from the same computation."""
+    if checkpoint_dir(df):
+        df = df.persist()
+        rows = df.count()
+        cut = df.checkpoint(eager=True)
+        df.unpersist()
+        return cut, rows
+    return df, df.count()
+
+
 def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether a deterministic frame has at most ``limit`` rows (one counting job)."""
     return df.count() <= limit

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellcycles.operators import bronze, gold, silver
 from cellcycles.operators.quality import dedup_samples
-from cellcycles.operators.sizing import is_small, materialize
+from cellcycles.operators.sizing import BROADCAST_ROW_LIMIT, materialize_counted
 from cellcycles.sources import manifest, metadata
 from cellcycles.sources.raw import LabSource
 
@@ -34,24 +34,32 @@ class Pipeline:
         return manifest.profile_file_index(self.source.source_files())
 
     @cached_property
+    def _cell_index_counted(self) -> tuple[DataFrame, int]:
+        return materialize_counted(manifest.cell_file_index(self.source.source_files()))
+
+    @property
     def cell_index(self) -> DataFrame:
-        return materialize(manifest.cell_file_index(self.source.source_files()))
+        return self._cell_index_counted[0]
 
-    @cached_property
+    @property
     def cell_index_small(self) -> bool:
-        return is_small(self.cell_index)
+        return self._cell_index_counted[1] <= BROADCAST_ROW_LIMIT
 
     @cached_property
+    def _runs_counted(self) -> tuple[DataFrame, int]:
+        return materialize_counted(metadata.profile_runs(self.profile_index, self.source.run_metadata()))
+
+    @property
     def runs(self) -> DataFrame:
         """path, Idx, FileName, Profile, AmbientTemperature, seq of every profile file.
 
         Computing it fails on a file without a metadata line or an unknown profile.
         """
-        return materialize(metadata.profile_runs(self.profile_index, self.source.run_metadata()))
+        return self._runs_counted[0]
 
-    @cached_property
+    @property
     def runs_small(self) -> bool:
-        return is_small(self.runs)
+        return self._runs_counted[1] <= BROADCAST_ROW_LIMIT
 
     def run_dim(self, *profiles: str) -> DataFrame:
         """The run dimension of some profiles, keyed by source_path, broadcast when small."""
