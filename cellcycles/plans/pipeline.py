@@ -22,11 +22,12 @@ from cellcycles.sources.raw import LabSource
 
 
 class Pipeline:
-    """Lazy frames of every stage over ``LabSource(spark, root)``."""
+    """Lazy frames of every stage over ``LabSource(spark, root)``, or over any object with
+    the same table methods (for example ``TreeSource`` for a tree of CSV and XLSX files)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, source=None):
         self.spark = spark
-        self.source = LabSource(spark, root)
+        self.source = source if source is not None else LabSource(spark, root)
 
     # --- listing and metadata -------------------------------------------
     @cached_property

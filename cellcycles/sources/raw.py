@@ -51,3 +51,54 @@ class LabSource:
 
     def cell_specs(self) -> DataFrame:
         return self.table("cell_specs")
+
+
+class TreeSource:
+    """The same raw tables read straight from a source tree of CSV and XLSX files.
+
+    ``root`` holds ``profiles/metadata.csv``, ``profiles/data/*.csv`` and
+    ``cells/<chemistry>/<temperature>/*.xlsx``; ``cell_specs`` is read from a
+    Parquet table since the tree carries no specification sheet.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, cell_specs_path: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.cell_specs_path = cell_specs_path
+        self._runs = None
+
+    def _run_tables(self):
+        from cellcycles.sources.files import scan_run_csvs
+
+        if self._runs is None:
+            self._runs = scan_run_csvs(self.spark, self.root, f"{self.root}/profiles/data/*.csv")
+        return self._runs
+
+    def source_files(self) -> DataFrame:
+        from cellcycles.sources.files import scan_source_tree
+
+        return scan_source_tree(self.spark, self.root)
+
+    def run_metadata(self) -> DataFrame:
+        from cellcycles.sources.files import scan_run_metadata
+
+        return scan_run_metadata(self.spark, f"{self.root}/profiles/metadata.csv")
+
+    def profile_samples(self) -> DataFrame:
+        return self._run_tables()[0]
+
+    def impedance_samples(self) -> DataFrame:
+        return self._run_tables()[1]
+
+    def cell_samples(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        from cellcycles.sources.workbooks import scan_cell_workbooks
+
+        rows = scan_cell_workbooks(self.spark, f"{self.root}/cells")
+        return rows.withColumn("source_path", F.concat(F.lit("cells/"), F.col("source_path")))
+
+    def cell_specs(self) -> DataFrame:
+        if self.cell_specs_path is None:
+            raise ValueError("cell_specs_path is needed for jobs that use the chemistry specifications")
+        return self.spark.read.parquet(self.cell_specs_path)
