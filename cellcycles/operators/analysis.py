@@ -66,7 +66,9 @@ def discharge_capacity(rows: DataFrame, capacities: DataFrame) -> DataFrame:
     )
 
 
-def cell_discharge_capacity(samples: DataFrame, workbooks: DataFrame, specs: DataFrame) -> DataFrame:
+def cell_discharge_capacity(
+    samples: DataFrame, workbooks: DataFrame, specs: DataFrame, max_workbooks: int | None = None
+) -> DataFrame:
     """Charge delivered by each workbook, against its chemistry's nominal capacity.
 
     ``samples``: raw cell rows of indexed workbooks; exact repeats collapse.
@@ -88,7 +90,7 @@ def cell_discharge_capacity(samples: DataFrame, workbooks: DataFrame, specs: Dat
         F.coalesce(F.sum(_trapezoid(dt, F.col("current_a"), F.col("prev_current_a"))), F.lit(0.0)).alias("capacity_ah")
     )
     discharging = rows.where(F.col("current_a") < 0)
-    medians = exact_medians(discharging, ["source_path"], {"_i_median": "current_a"})
+    medians = exact_medians(discharging, ["source_path"], {"_i_median": "current_a"}, max_groups=max_workbooks)
     nominal = F.broadcast(specs.select("chemistry", F.col("nominal_capacity_ah").alias("nominal_ah")))
     return (
         per_file.join(medians, "source_path", "left")

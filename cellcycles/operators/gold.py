@@ -53,7 +53,7 @@ IMPEDANCE_GOLD_ORDER = [
 ]
 
 
-def _profile_cycles(silver: DataFrame, profile: str, order: list[str]) -> DataFrame:
+def _profile_cycles(silver: DataFrame, profile: str, order: list[str], max_runs: int | None = None) -> DataFrame:
     pair = ("CurrentCharge", "VoltageCharge") if profile == "charge" else ("CurrentLoad", "VoltageLoad")
     tag = "Charge" if profile == "charge" else "Load"
     medians = exact_medians(
@@ -66,6 +66,7 @@ def _profile_cycles(silver: DataFrame, profile: str, order: list[str]) -> DataFr
             f"Cycle{tag}Voltage_Median": pair[1],
             "CycleTemperatue_Median": "TemperatureMeasured",
         },
+        max_groups=max_runs,
     )
     stats = silver.groupBy("Idx").agg(
         F.sum("CurrentMeasured").alias("CycleCurrent_Total"),
@@ -82,17 +83,20 @@ def _profile_cycles(silver: DataFrame, profile: str, order: list[str]) -> DataFr
     )
 
 
-def gold_charge_cycles(silver_charge: DataFrame) -> DataFrame:
-    """One row per charge run: five medians, current total, temperature range, duration, ambient."""
-    return _profile_cycles(silver_charge, "charge", CHARGE_GOLD_ORDER)
+def gold_charge_cycles(silver_charge: DataFrame, max_runs: int | None = None) -> DataFrame:
+    """One row per charge run: five medians, current total, temperature range, duration, ambient.
+
+    ``max_runs`` bounds the number of runs when known (see ``exact_medians``).
+    """
+    return _profile_cycles(silver_charge, "charge", CHARGE_GOLD_ORDER, max_runs)
 
 
-def gold_discharge_cycles(silver_discharge: DataFrame) -> DataFrame:
+def gold_discharge_cycles(silver_discharge: DataFrame, max_runs: int | None = None) -> DataFrame:
     """One row per discharge run, with load current and voltage medians."""
-    return _profile_cycles(silver_discharge, "discharge", DISCHARGE_GOLD_ORDER)
+    return _profile_cycles(silver_discharge, "discharge", DISCHARGE_GOLD_ORDER, max_runs)
 
 
-def gold_cell_cycles(silver_cells: DataFrame) -> DataFrame:
+def gold_cell_cycles(silver_cells: DataFrame, max_runs: int | None = None) -> DataFrame:
     """One row per (chemistry, Idx) of the cell tests; colliding runs are pooled.
 
     Duration is the wall-clock span with both ends cut to whole epoch seconds.
@@ -106,6 +110,7 @@ def gold_cell_cycles(silver_cells: DataFrame) -> DataFrame:
             "CycleVoltage_Median": "Voltage",
             "CycleTemperatue_Median": "SurfaceTemperature",
         },
+        max_groups=max_runs,
     )
     seconds = F.unix_seconds(F.col("Time"))
     stats = silver_cells.groupBy(*keys).agg(
@@ -122,7 +127,7 @@ def gold_cell_cycles(silver_cells: DataFrame) -> DataFrame:
     )
 
 
-def gold_impedance_cycles(silver_impedance: DataFrame) -> DataFrame:
+def gold_impedance_cycles(silver_impedance: DataFrame, max_runs: int | None = None) -> DataFrame:
     """One row per impedance run: row count, unparsed rows, four impedance medians, ambient."""
     medians = exact_medians(
         silver_impedance,
@@ -133,6 +138,7 @@ def gold_impedance_cycles(silver_impedance: DataFrame) -> DataFrame:
             "RectifiedImpedance_Real_Median": "RectifiedImpedance_Real",
             "RectifiedImpedance_Magnitude_Median": "RectifiedImpedance_Magnitude",
         },
+        max_groups=max_runs,
     )
     stats = silver_impedance.groupBy("Idx").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -18,18 +18,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellcycles.operators.sizing import BROADCAST_ROW_LIMIT
+
 
 def exact_medians(
     df: DataFrame,
     keys: list[str],
     columns: dict[str, str],
     partitions: int | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Exact median of each source column per group.
 
     ``columns`` maps an output name to a source column.  Returns one row per
     group that has at least one non-NULL value in some column, with keys and
     the outputs (NULL for a column without values in that group).
+
+    ``max_groups`` is a proven upper bound of the number of groups, if known.
+    The picked ids (at most two per group and column) are then broadcast, so
+    the long rows are not shuffled again for that join; otherwise adaptive
+    execution chooses the join at run time.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -71,6 +79,8 @@ def exact_medians(
             )
         )
     ).where(F.col("_rid").isNotNull())
+    if max_groups is not None and 2 * max_groups * len(names) <= BROADCAST_ROW_LIMIT:
+        targets = F.broadcast(targets)
     picked = ranged.join(targets, "_rid").groupBy(*keys, "_m").agg(
         F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_hi"),

@@ -32,7 +32,9 @@ def cell_discharge_capacity(spark: SparkSession, root: str) -> DataFrame:
     workbooks = pipe.cell_index.select("path", "chemistry")
     if pipe.cell_index_small:
         workbooks = F.broadcast(workbooks)
-    return analysis.cell_discharge_capacity(pipe.source.cell_samples(), workbooks, pipe.source.cell_specs())
+    return analysis.cell_discharge_capacity(
+        pipe.source.cell_samples(), workbooks, pipe.source.cell_specs(), pipe.workbook_count
+    )
 
 
 def temperature_rise(spark: SparkSession, root: str) -> DataFrame:

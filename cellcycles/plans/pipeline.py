@@ -88,17 +88,26 @@ class Pipeline:
         return silver.silver_cell_samples(self.bronze_cells())
 
     # --- gold ------------------------------------------------------------
+    @property
+    def run_count(self) -> int:
+        """Number of profile files: bounds the runs of any profile."""
+        return self._runs_counted[1]
+
+    @property
+    def workbook_count(self) -> int:
+        return self._cell_index_counted[1]
+
     def gold_charge(self) -> DataFrame:
-        return gold.gold_charge_cycles(self.bronze_profile("charge"))
+        return gold.gold_charge_cycles(self.bronze_profile("charge"), self.run_count)
 
     def gold_discharge(self) -> DataFrame:
-        return gold.gold_discharge_cycles(self.bronze_profile("discharge"))
+        return gold.gold_discharge_cycles(self.bronze_profile("discharge"), self.run_count)
 
     def gold_cells(self) -> DataFrame:
-        return gold.gold_cell_cycles(self.silver_cells())
+        return gold.gold_cell_cycles(self.silver_cells(), self.workbook_count)
 
     def gold_impedance(self) -> DataFrame:
-        return gold.gold_impedance_cycles(self.silver_impedance())
+        return gold.gold_impedance_cycles(self.silver_impedance(), self.run_count)
 
     def gold_profiles(self) -> DataFrame:
         """Charge and discharge summaries together, with the columns both share."""

@@ -40,8 +40,22 @@ def stamp_runs(batch: DataFrame, runs_dim: DataFrame) -> DataFrame:
     )
 
 
+# Up to this many touched runs are pruned by partition value; more use a semi-join.
+PRUNE_LIST_LIMIT = 10_000
+
+
 def recompute(received: DataFrame, touched: DataFrame, profile: str) -> DataFrame:
-    rows = received.where(F.col("Profile") == profile).join(touched, "Idx", "left_semi")
+    """Summaries of the touched runs over all their received readings.
+
+    The received log is partitioned by run index, so a short list of touched
+    runs reads only their folders.
+    """
+    ids = [r[0] for r in touched.limit(PRUNE_LIST_LIMIT + 1).collect()]
+    rows = received.where(F.col("Profile") == profile)
+    if len(ids) <= PRUNE_LIST_LIMIT:
+        rows = rows.where(F.col("Idx").isin(ids))
+    else:
+        rows = rows.join(touched, "Idx", "left_semi")
     summarize = gold.gold_charge_cycles if profile == "charge" else gold.gold_discharge_cycles
     return summarize(rows)
 
@@ -61,12 +75,13 @@ def start_gold_upsert(
         spark = batch.sparkSession
         stamped = stamp_runs(batch, runs_dim)
         received.write(stamped, batch_id)
-        touched = stamped.select("Idx").distinct()
+        touched = stamped.select("Idx").distinct().persist()
         everything = received.read(spark, RECEIVED_SCHEMA)
         for profile, table in GOLD_TABLES.items():
             summaries[profile].write(recompute(everything, touched, profile), batch_id)
             latest = summaries[profile].latest(spark, ["CycleNumber"])
             store.overwrite(table, latest)
+        touched.unpersist()
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
