@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import timedelta
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -17,6 +19,10 @@ CYCLE_STATS_COLUMNS = ["source_path", "lines", "min_temp", "max_temp", "last_tim
 LATE_AFTER = timedelta(hours=24)
 LATE_SCHEMA = "source_path string, first_ingest timestamp, late_rows bigint, last_ingest timestamp"
 
+# Functions of this module run on executors; ship them by value so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def cycle_stats(deduped_stream: DataFrame) -> DataFrame:
     """Streaming aggregate of deduplicated readings per file."""
