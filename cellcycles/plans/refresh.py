@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellcycles.operators import gold, silver
 from cellcycles.plans.pipeline import Pipeline
@@ -28,12 +27,17 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _table_counts(store: Store, table: str, runs: bool) -> DataFrame:
+_COUNTS = "table_name string, row_count bigint"
+_COUNTS_RUNS = "table_name string, row_count bigint, run_count bigint"
+
+
+def _table_counts(store: Store, table: str, runs: bool) -> tuple:
+    """(table, rows) or (table, rows, distinct Idx) of a written table, counted now."""
     df = store.read(table)
-    aggs = [F.count(F.lit(1)).alias("row_count")]
     if runs:
-        aggs.append(F.count_distinct("Idx").alias("run_count"))
-    return df.agg(*aggs).select(F.lit(table).alias("table_name"), *[a for a in ("row_count", "run_count")[: len(aggs)]])
+        row = df.agg(F.count(F.lit(1)), F.count_distinct("Idx")).first()
+        return (table, row[0], row[1])
+    return (table, df.count())
 
 
 def declare_tables(store: Store) -> DataFrame:
@@ -50,11 +54,11 @@ def refresh_bronze_profiles(pipe: Pipeline, store: Store) -> DataFrame:
     metadata line with a known profile), so a bad listing writes nothing.
     """
     pipe.runs.agg(F.count("Profile")).collect()
-    parts = []
+    rows = []
     for profile, table in PROFILE_TABLES.items():
         store.overwrite(table, pipe.bronze_profile(profile))
-        parts.append(_table_counts(store, table, runs=True))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        rows.append(_table_counts(store, table, runs=True))
+    return _report(store.spark, rows, _COUNTS_RUNS)
 
 
 def chemistries_present(pipe: Pipeline) -> set[str]:
@@ -66,30 +70,15 @@ def refresh_bronze_cells(pipe: Pipeline, store: Store) -> DataFrame:
     """Load one bronze table per chemistry; a chemistry without workbooks keeps its table untouched."""
     present = chemistries_present(pipe)
     cells = pipe.bronze_cells()
-    parts = []
+    rows = []
     for chem in CHEMISTRY_TABLES:
         table = f"Bronze_Stf_{chem}_discharge"
         if chem in present:
             store.overwrite(table, cells.where(F.col("Chemistry") == chem).drop("Chemistry"))
-            parts.append(_table_counts(store, table, runs=True))
+            rows.append(_table_counts(store, table, runs=True))
         else:
-            parts.append(
-                _report(
-                    store.spark,
-                    [(table, None, None)],
-                    T.StructType(
-                        [
-                            T.StructField("table_name", T.StringType()),
-                            T.StructField("row_count", T.LongType()),
-                            T.StructField("run_count", T.LongType()),
-                        ]
-                    ),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            rows.append((table, None, None))
+    return _report(store.spark, rows, _COUNTS_RUNS)
 
 
 def compact_bronze(store: Store) -> DataFrame:
@@ -115,11 +104,7 @@ def refresh_silver(store: Store, chemistries: set[str] | None = None) -> DataFra
         table = f"Silver_Stf_{chem}_discharge"
         store.overwrite(table, silver.silver_cell_samples(store.read(f"Bronze_Stf_{chem}_discharge")))
         written.append(table)
-    parts = [_table_counts(store, t, runs=False) for t in written]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _report(store.spark, [_table_counts(store, t, runs=False) for t in written], _COUNTS)
 
 
 def refresh_gold(store: Store, chemistries: set[str] | None = None) -> DataFrame:
@@ -136,11 +121,7 @@ def refresh_gold(store: Store, chemistries: set[str] | None = None) -> DataFrame
         table = f"Gold_Stf_{chem}_discharge_cycles"
         store.overwrite(table, gold.gold_cell_cycles(cells))
         written.append(table)
-    parts = [_table_counts(store, t, runs=False) for t in written]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _report(store.spark, [_table_counts(store, t, runs=False) for t in written], _COUNTS)
 
 
 def full_refresh(pipe: Pipeline, store: Store) -> DataFrame:
