@@ -47,7 +47,7 @@ def declare_tables(store: Store) -> DataFrame:
     return _report(store.spark, [(t, tier) for t, (tier, _) in TABLES.items()], "table_name string, tier string")
 
 
-def refresh_bronze_profiles(pipe: Pipeline, store: Store) -> DataFrame:
+def refresh_bronze_profiles(pipe: Pipeline, store: Store, report: bool = True) -> DataFrame | None:
     """Load the charge, discharge and impedance bronze tables; report rows and runs written.
 
     The run dimension is computed and checked first (every file has a
@@ -57,8 +57,9 @@ def refresh_bronze_profiles(pipe: Pipeline, store: Store) -> DataFrame:
     rows = []
     for profile, table in PROFILE_TABLES.items():
         store.overwrite(table, pipe.bronze_profile(profile))
-        rows.append(_table_counts(store, table, runs=True))
-    return _report(store.spark, rows, _COUNTS_RUNS)
+        if report:
+            rows.append(_table_counts(store, table, runs=True))
+    return _report(store.spark, rows, _COUNTS_RUNS) if report else None
 
 
 def chemistries_present(pipe: Pipeline) -> set[str]:
@@ -66,7 +67,7 @@ def chemistries_present(pipe: Pipeline) -> set[str]:
     return {r[0] for r in pipe.cell_index.select("chemistry").distinct().collect()}
 
 
-def refresh_bronze_cells(pipe: Pipeline, store: Store) -> DataFrame:
+def refresh_bronze_cells(pipe: Pipeline, store: Store, report: bool = True) -> DataFrame | None:
     """Load one bronze table per chemistry; a chemistry without workbooks keeps its table untouched."""
     present = chemistries_present(pipe)
     cells = pipe.bronze_cells()
@@ -75,10 +76,11 @@ def refresh_bronze_cells(pipe: Pipeline, store: Store) -> DataFrame:
         table = f"Bronze_Stf_{chem}_discharge"
         if chem in present:
             store.overwrite(table, cells.where(F.col("Chemistry") == chem).drop("Chemistry"))
-            rows.append(_table_counts(store, table, runs=True))
+            if report:
+                rows.append(_table_counts(store, table, runs=True))
         else:
             rows.append((table, None, None))
-    return _report(store.spark, rows, _COUNTS_RUNS)
+    return _report(store.spark, rows, _COUNTS_RUNS) if report else None
 
 
 def compact_bronze(store: Store) -> DataFrame:
@@ -90,7 +92,7 @@ def compact_bronze(store: Store) -> DataFrame:
     return _report(store.spark, rows, "table_name string, row_count bigint")
 
 
-def refresh_silver(store: Store, chemistries: set[str] | None = None) -> DataFrame:
+def refresh_silver(store: Store, chemistries: set[str] | None = None, report: bool = True) -> DataFrame | None:
     """Build the six silver tables from the bronze tables; Ids carry over unchanged."""
     written = []
     for profile in ("charge", "discharge"):
@@ -104,10 +106,12 @@ def refresh_silver(store: Store, chemistries: set[str] | None = None) -> DataFra
         table = f"Silver_Stf_{chem}_discharge"
         store.overwrite(table, silver.silver_cell_samples(store.read(f"Bronze_Stf_{chem}_discharge")))
         written.append(table)
+    if not report:
+        return None
     return _report(store.spark, [_table_counts(store, t, runs=False) for t in written], _COUNTS)
 
 
-def refresh_gold(store: Store, chemistries: set[str] | None = None) -> DataFrame:
+def refresh_gold(store: Store, chemistries: set[str] | None = None, report: bool = True) -> DataFrame | None:
     """Build the five gold tables from the silver tables; impedance gets no gold table here."""
     written = []
     store.overwrite("Gold_NASA_charge_cycles", gold.gold_charge_cycles(store.read("Silver_NASA_charge")))
@@ -121,6 +125,8 @@ def refresh_gold(store: Store, chemistries: set[str] | None = None) -> DataFrame
         table = f"Gold_Stf_{chem}_discharge_cycles"
         store.overwrite(table, gold.gold_cell_cycles(cells))
         written.append(table)
+    if not report:
+        return None
     return _report(store.spark, [_table_counts(store, t, runs=False) for t in written], _COUNTS)
 
 
@@ -130,12 +136,12 @@ def full_refresh(pipe: Pipeline, store: Store) -> DataFrame:
     Chemistry tables left untouched (no workbooks) report a NULL row count.
     """
     declare_tables(store)
-    refresh_bronze_profiles(pipe, store)
+    refresh_bronze_profiles(pipe, store, report=False)
     present = chemistries_present(pipe)
-    refresh_bronze_cells(pipe, store)
+    refresh_bronze_cells(pipe, store, report=False)
     compact_bronze(store)
-    refresh_silver(store, present)
-    refresh_gold(store, present)
+    refresh_silver(store, present, report=False)
+    refresh_gold(store, present, report=False)
     absent = set(CHEMISTRY_TABLES) - present
     rows = []
     for table, (tier, _) in TABLES.items():

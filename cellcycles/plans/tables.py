@@ -139,8 +139,8 @@ def refresh_bronze_cells(spark: SparkSession, root: str, store: Store | None = N
 
 def _load_bronze(spark: SparkSession, root: str, store: Store) -> set[str]:
     pipe = Pipeline(spark, root)
-    refresh.refresh_bronze_profiles(pipe, store)
-    refresh.refresh_bronze_cells(pipe, store)
+    refresh.refresh_bronze_profiles(pipe, store, report=False)
+    refresh.refresh_bronze_cells(pipe, store, report=False)
     return refresh.chemistries_present(pipe)
 
 
@@ -162,7 +162,7 @@ def refresh_gold(spark: SparkSession, root: str, store: Store | None = None) ->
     """Load bronze and silver, then build the five gold tables; report their sizes."""
     store = _store(spark, store)
     present = _load_bronze(spark, root, store)
-    refresh.refresh_silver(store, present)
+    refresh.refresh_silver(store, present, report=False)
     return refresh.refresh_gold(store, present)
 
 
