@@ -2,12 +2,15 @@
 
 Writes match columns by name and keep the declared order.  Each table lives
 in its own folder under the store location (by default the session's
-warehouse); compaction writes a complete new copy beside it and only then
-points the table at it, so readers never see a half-written table.
+warehouse); compaction writes a complete new copy into a new folder beside it
+and only then points the table at it, so readers never see a half-written
+table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,17 +85,15 @@ class Store:
     def compact(self, table: str) -> int:
         """Rewrite a table into fewer, evenly sized files; returns its row count.
 
-        The copy goes to the table's other folder and is checked to hold the
-        same number of rows before the table is switched to it.  Any failure
-        leaves the table on its old files.
+        The copy goes to a new folder beside the table's and is checked to hold
+        the same number of rows before the table is switched to it.  Any
+        failure leaves the table on its old files.  Nothing is deleted: the
+        previous folder stays until its owner removes it.
         """
-        base = self.base_location(table)
-        alternate = f"{base}__compacted"
-        current = self.current_location(table)
-        target = base if current.endswith(alternate.split(":", 1)[-1]) else alternate
+        target = f"{self.base_location(table)}__compacted_{uuid.uuid4().hex[:12]}"
         src = self.read(table)
         before = src.count()
-        src.hint("rebalance").write.mode("overwrite").parquet(target)
+        src.hint("rebalance").write.mode("errorifexists").parquet(target)
         written = self.spark.read.parquet(target).count()
         if written != before:
             raise RuntimeError(f"compaction of {table} wrote {written} rows, expected {before}")
