@@ -1,6 +1,6 @@
 """Common table expressions for the DuckDB reference SQL of the jobs.
 
-The reference SQL states each job's result independently of the Spark plan;
+This SQL states each job's result independently of the Spark plan;
 tests run it in DuckDB over the raw tables registered as views under their
 names and compare.  These fragments are the shared definitions: profile files
 and their run index, metadata line positions, runs, and the workbook index.
