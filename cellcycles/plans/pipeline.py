@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcycles.operators import bronze, gold, silver
-from cellcycles.operators.quality import dedup_samples
+from cellcycles.operators.quality import dedup_samples, first_delivery
 from cellcycles.operators.sizing import BROADCAST_ROW_LIMIT, materialize_counted
 from cellcycles.sources import manifest, metadata
 from cellcycles.sources.raw import LabSource
@@ -130,5 +130,11 @@ class Pipeline:
         return dedup_samples(self.source.profile_samples())
 
     def deduped_profile_rows(self, *profiles: str) -> DataFrame:
-        """Deduplicated readings of listed files of the given profiles, with Idx, Profile, ambient and seq."""
-        return self.dedup_samples().join(self.run_dim(*profiles), "source_path")
+        """Deduplicated readings of listed files of the given profiles, with Idx, Profile, ambient and seq.
+
+        The run dimension is joined before deduplicating, so readings of other
+        profiles and of unlisted files are dropped before the shuffle; its
+        columns are constant per file and do not change which delivery is kept.
+        """
+        stamped = self.source.profile_samples().join(self.run_dim(*profiles), "source_path")
+        return first_delivery(stamped, ["source_path", "line_no"])
