@@ -111,19 +111,30 @@ def refresh_silver(store: Store, chemistries: set[str] | None = None, report: bo
     return _report(store.spark, [_table_counts(store, t, runs=False) for t in written], _COUNTS)
 
 
-def refresh_gold(store: Store, chemistries: set[str] | None = None, report: bool = True) -> DataFrame | None:
-    """Build the five gold tables from the silver tables; impedance gets no gold table here."""
+def refresh_gold(
+    store: Store,
+    chemistries: set[str] | None = None,
+    report: bool = True,
+    max_runs: int | None = None,
+    max_workbooks: int | None = None,
+) -> DataFrame | None:
+    """Build the five gold tables from the silver tables; impedance gets no gold table here.
+
+    ``max_runs`` and ``max_workbooks`` bound the number of runs when known (see ``exact_medians``).
+    """
     written = []
-    store.overwrite("Gold_NASA_charge_cycles", gold.gold_charge_cycles(store.read("Silver_NASA_charge")))
+    store.overwrite("Gold_NASA_charge_cycles", gold.gold_charge_cycles(store.read("Silver_NASA_charge"), max_runs))
     written.append("Gold_NASA_charge_cycles")
-    store.overwrite("Gold_NASA_discharge_cycles", gold.gold_discharge_cycles(store.read("Silver_NASA_discharge")))
+    store.overwrite(
+        "Gold_NASA_discharge_cycles", gold.gold_discharge_cycles(store.read("Silver_NASA_discharge"), max_runs)
+    )
     written.append("Gold_NASA_discharge_cycles")
     for chem in CHEMISTRY_TABLES:
         if chemistries is not None and chem not in chemistries:
             continue
         cells = store.read(f"Silver_Stf_{chem}_discharge").withColumn("Chemistry", F.lit(chem))
         table = f"Gold_Stf_{chem}_discharge_cycles"
-        store.overwrite(table, gold.gold_cell_cycles(cells))
+        store.overwrite(table, gold.gold_cell_cycles(cells, max_workbooks))
         written.append(table)
     if not report:
         return None
@@ -141,7 +152,7 @@ def full_refresh(pipe: Pipeline, store: Store) -> DataFrame:
     refresh_bronze_cells(pipe, store, report=False)
     compact_bronze(store)
     refresh_silver(store, present, report=False)
-    refresh_gold(store, present, report=False)
+    refresh_gold(store, present, report=False, max_runs=pipe.run_count, max_workbooks=pipe.workbook_count)
     absent = set(CHEMISTRY_TABLES) - present
     rows = []
     for table, (tier, _) in TABLES.items():
