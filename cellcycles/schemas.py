@@ -85,6 +85,10 @@ SIDE_TABLES: dict[str, tuple[str, str]] = {
         "alerts",
         "source_path STRING, first_ingest TIMESTAMP, late_rows BIGINT, last_ingest TIMESTAMP",
     ),
+    "Quarantine_impedance_stream": (
+        "quarantine",
+        "source_path STRING, line_no BIGINT, column STRING, text STRING, occurrences BIGINT, recoverable BOOLEAN",
+    ),
     "Quarantine_header_layout": (
         "quarantine",
         "path STRING, Idx INT, profile STRING, missing_column STRING",

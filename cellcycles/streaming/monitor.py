@@ -84,8 +84,17 @@ def late_arrivals_state(arrivals_stream: DataFrame) -> DataFrame:
     )
 
 
-def start_late_arrivals(arrivals_stream: DataFrame, log: BatchLog, checkpoint: str, available_now: bool = True):
-    """Log the cumulative late-row counts of every file touched by a batch."""
+def start_late_arrivals(
+    arrivals_stream: DataFrame,
+    log: BatchLog,
+    checkpoint: str,
+    available_now: bool = True,
+    store: Store | None = None,
+):
+    """Log the cumulative late-row counts of every file touched by a batch.
+
+    With a ``store`` the alerts table is republished from the log after every batch.
+    """
 
     def sink(updates: DataFrame, batch_id: int) -> None:
         log.write(
@@ -97,6 +106,8 @@ def start_late_arrivals(arrivals_stream: DataFrame, log: BatchLog, checkpoint: s
             ),
             batch_id,
         )
+        if store is not None:
+            publish_alerts(log, store)
 
     writer = (
         late_arrivals_state(arrivals_stream)
