@@ -65,3 +65,14 @@ def test_with_previous_matches_lag_across_blocks(spark):
     a = sorted((r.p, r.line, r.prev_line, r.prev_t) for r in got.collect())
     b = sorted((r.p, r.line, r.prev_line, r.prev_t) for r in want.collect())
     assert a == b
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    base = spark.createDataFrame(_values(5), "g int, v double, w double")
+    outs = []
+    for parts in (1, 4, 13):
+        df = base.repartition(parts)
+        med = sorted((r.g, repr(r.mv), repr(r.mw)) for r in exact_medians(df, ["g"], {"mv": "v", "mw": "w"}).collect())
+        pos = sorted(tuple(r) for r in ordinal(df.select("g", "v").where("v IS NOT NULL").distinct(), ["g", "v"], "p").collect())
+        outs.append((med, pos))
+    assert outs[0] == outs[1] == outs[2]
