@@ -73,6 +73,6 @@ def test_results_do_not_depend_on_partitioning(spark):
     for parts in (1, 4, 13):
         df = base.repartition(parts)
         med = sorted((r.g, repr(r.mv), repr(r.mw)) for r in exact_medians(df, ["g"], {"mv": "v", "mw": "w"}).collect())
-        pos = sorted(tuple(r) for r in ordinal(df.select("g", "v").where("v IS NOT NULL").distinct(), ["g", "v"], "p").collect())
+        pos = sorted(tuple(map(repr, r)) for r in ordinal(df.select("g", "v").where("v IS NOT NULL").distinct(), ["g", "v"], "p").collect())
         outs.append((med, pos))
     assert outs[0] == outs[1] == outs[2]
