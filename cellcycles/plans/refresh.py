@@ -8,6 +8,8 @@ fails raises, so later stages do not run; rerunning starts from scratch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,23 @@ PROFILE_TABLES = {
 }
 
 
+# Independent per-table writes of one stage are submitted together, up to this many at once.
+PARALLEL_TABLE_JOBS = 6
+
+
+def in_parallel(fn, items: list) -> list:
+    """``fn`` applied to every item as concurrent Spark jobs; results in item order.
+
+    The first failure is raised once every submitted job has finished, so a
+    failing stage stops the refresh before its next stage starts.
+    """
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_TABLE_JOBS, len(items))) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+        return [f.result() for f in futures]
+
+
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -42,8 +61,7 @@ def _table_counts(store: Store, table: str, runs: bool) -> tuple:
 
 def declare_tables(store: Store) -> DataFrame:
     """Create or reset the 17 tables, each tagged with its tier."""
-    for table in TABLES:
-        store.declare(table)
+    in_parallel(store.declare, list(TABLES))
     return _report(store.spark, [(t, tier) for t, (tier, _) in TABLES.items()], "table_name string, tier string")
 
 
@@ -54,11 +72,13 @@ def refresh_bronze_profiles(pipe: Pipeline, store: Store, report: bool = True) -
     metadata line with a known profile), so a bad listing writes nothing.
     """
     pipe.runs.agg(F.count("Profile")).collect()
-    rows = []
-    for profile, table in PROFILE_TABLES.items():
+
+    def load(item):
+        profile, table = item
         store.overwrite(table, pipe.bronze_profile(profile))
-        if report:
-            rows.append(_table_counts(store, table, runs=True))
+        return _table_counts(store, table, runs=True) if report else None
+
+    rows = in_parallel(load, list(PROFILE_TABLES.items()))
     return _report(store.spark, rows, _COUNTS_RUNS) if report else None
 
 
@@ -71,44 +91,56 @@ def refresh_bronze_cells(pipe: Pipeline, store: Store, report: bool = True) -> D
     """Load one bronze table per chemistry; a chemistry without workbooks keeps its table untouched."""
     present = chemistries_present(pipe)
     cells = pipe.bronze_cells()
-    rows = []
-    for chem in CHEMISTRY_TABLES:
+
+    def load(chem):
         table = f"Bronze_Stf_{chem}_discharge"
-        if chem in present:
-            store.overwrite(table, cells.where(F.col("Chemistry") == chem).drop("Chemistry"))
-            if report:
-                rows.append(_table_counts(store, table, runs=True))
-        else:
-            rows.append((table, None, None))
+        if chem not in present:
+            return (table, None, None)
+        store.overwrite(table, cells.where(F.col("Chemistry") == chem).drop("Chemistry"))
+        return _table_counts(store, table, runs=True) if report else None
+
+    rows = in_parallel(load, list(CHEMISTRY_TABLES))
     return _report(store.spark, rows, _COUNTS_RUNS) if report else None
 
 
 def compact_bronze(store: Store) -> DataFrame:
     """Rewrite each bronze table into fewer files; report its row count afterwards."""
-    rows = []
-    for table in bronze_tables():
+    def compact(table):
         store.ensure(table)
-        rows.append((table, store.compact(table)))
+        return (table, store.compact(table))
+
+    rows = in_parallel(compact, bronze_tables())
     return _report(store.spark, rows, "table_name string, row_count bigint")
 
 
+def _write_all(store: Store, jobs: list[tuple[str, object]], report: bool, runs: bool = False):
+    """Write every (table, frame builder) pair concurrently; optionally count each table afterwards."""
+
+    def write(job):
+        table, build = job
+        store.overwrite(table, build())
+        return _table_counts(store, table, runs=runs) if report else None
+
+    return in_parallel(write, jobs)
+
+
 def refresh_silver(store: Store, chemistries: set[str] | None = None, report: bool = True) -> DataFrame | None:
     """Build the six silver tables from the bronze tables; Ids carry over unchanged."""
-    written = []
-    for profile in ("charge", "discharge"):
-        store.overwrite(f"Silver_NASA_{profile}", store.read(f"Bronze_NASA_{profile}"))
-        written.append(f"Silver_NASA_{profile}")
-    store.overwrite("Silver_NASA_impedance", silver.silver_impedance(store.read("Bronze_NASA_impedance")))
-    written.append("Silver_NASA_impedance")
+    jobs = [
+        ("Silver_NASA_charge", lambda: store.read("Bronze_NASA_charge")),
+        ("Silver_NASA_discharge", lambda: store.read("Bronze_NASA_discharge")),
+        ("Silver_NASA_impedance", lambda: silver.silver_impedance(store.read("Bronze_NASA_impedance"))),
+    ]
     for chem in CHEMISTRY_TABLES:
-        if chemistries is not None and chem not in chemistries:
-            continue
-        table = f"Silver_Stf_{chem}_discharge"
-        store.overwrite(table, silver.silver_cell_samples(store.read(f"Bronze_Stf_{chem}_discharge")))
-        written.append(table)
-    if not report:
-        return None
-    return _report(store.spark, [_table_counts(store, t, runs=False) for t in written], _COUNTS)
+        if chemistries is None or chem in chemistries:
+            jobs.append(
+                (
+                    f"Silver_Stf_{chem}_discharge",
+                    lambda chem=chem: silver.silver_cell_samples(store.read(f"Bronze_Stf_{chem}_discharge")),
+                )
+            )
+    rows = _write_all(store, jobs, report)
+    return _report(store.spark, rows, _COUNTS) if report else None
 
 
 def refresh_gold(
@@ -122,23 +154,26 @@ def refresh_gold(
 
     ``max_runs`` and ``max_workbooks`` bound the number of runs when known (see ``exact_medians``).
     """
-    written = []
-    store.overwrite("Gold_NASA_charge_cycles", gold.gold_charge_cycles(store.read("Silver_NASA_charge"), max_runs))
-    written.append("Gold_NASA_charge_cycles")
-    store.overwrite(
-        "Gold_NASA_discharge_cycles", gold.gold_discharge_cycles(store.read("Silver_NASA_discharge"), max_runs)
-    )
-    written.append("Gold_NASA_discharge_cycles")
+    jobs = [
+        ("Gold_NASA_charge_cycles", lambda: gold.gold_charge_cycles(store.read("Silver_NASA_charge"), max_runs)),
+        (
+            "Gold_NASA_discharge_cycles",
+            lambda: gold.gold_discharge_cycles(store.read("Silver_NASA_discharge"), max_runs),
+        ),
+    ]
     for chem in CHEMISTRY_TABLES:
-        if chemistries is not None and chem not in chemistries:
-            continue
-        cells = store.read(f"Silver_Stf_{chem}_discharge").withColumn("Chemistry", F.lit(chem))
-        table = f"Gold_Stf_{chem}_discharge_cycles"
-        store.overwrite(table, gold.gold_cell_cycles(cells, max_workbooks))
-        written.append(table)
-    if not report:
-        return None
-    return _report(store.spark, [_table_counts(store, t, runs=False) for t in written], _COUNTS)
+        if chemistries is None or chem in chemistries:
+            jobs.append(
+                (
+                    f"Gold_Stf_{chem}_discharge_cycles",
+                    lambda chem=chem: gold.gold_cell_cycles(
+                        store.read(f"Silver_Stf_{chem}_discharge").withColumn("Chemistry", F.lit(chem)),
+                        max_workbooks,
+                    ),
+                )
+            )
+    rows = _write_all(store, jobs, report)
+    return _report(store.spark, rows, _COUNTS) if report else None
 
 
 def full_refresh(pipe: Pipeline, store: Store) -> DataFrame:
@@ -154,10 +189,13 @@ def full_refresh(pipe: Pipeline, store: Store) -> DataFrame:
     refresh_silver(store, present, report=False)
     refresh_gold(store, present, report=False, max_runs=pipe.run_count, max_workbooks=pipe.workbook_count)
     absent = set(CHEMISTRY_TABLES) - present
-    rows = []
-    for table, (tier, _) in TABLES.items():
+
+    def count(item):
+        table, (tier, _) = item
         untouched = any(f"_{c}_" in table for c in absent)
-        rows.append((table, tier, None if untouched else store.read(table).count()))
+        return (table, tier, None if untouched else store.read(table).count())
+
+    rows = in_parallel(count, list(TABLES.items()))
     return _report(store.spark, rows, "table_name string, tier string, row_count bigint")
 
 
