@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 from cellcycles.operators import gold
 from cellcycles.operators.bronze import CHARGE_COLUMNS, DISCHARGE_COLUMNS
 from cellcycles.plans.store import Store
+from cellcycles.schemas import ALL_TABLES, columns
 from cellcycles.streaming.sinks import BatchLog
 
 GOLD_TABLES = {"charge": "Gold_NASA_charge_cycles", "discharge": "Gold_NASA_discharge_cycles"}
 _READINGS = {**CHARGE_COLUMNS, **DISCHARGE_COLUMNS}
+GOLD_SCHEMAS = {
+    profile: ", ".join(
+        f"{c} {t}"
+        for c, t in zip(columns(table), [part.strip().split(" ")[1] for part in ALL_TABLES[table][1].split(",")])
+    )
+    for profile, table in GOLD_TABLES.items()
+}
 RECEIVED_SCHEMA = (
     "Profile string, VoltageMeasured double, CurrentMeasured double, TemperatureMeasured double, "
     "CurrentCharge double, VoltageCharge double, CurrentLoad double, VoltageLoad double, Duration double, "
@@ -44,20 +52,25 @@ def stamp_runs(batch: DataFrame, runs_dim: DataFrame) -> DataFrame:
 PRUNE_LIST_LIMIT = 10_000
 
 
-def recompute(received: DataFrame, touched: DataFrame, profile: str) -> DataFrame:
-    """Summaries of the touched runs over all their received readings.
+def recompute(received: DataFrame, touched: DataFrame, profile: str) -> DataFrame | None:
+    """Summaries of the touched runs of ``profile`` over all their received readings; None if none was touched.
 
     The received log is partitioned by run index, so a short list of touched
     runs reads only their folders.
     """
-    ids = [r[0] for r in touched.limit(PRUNE_LIST_LIMIT + 1).collect()]
+    mine = touched.where(F.col("Profile") == profile).select("Idx")
+    ids = [r[0] for r in mine.limit(PRUNE_LIST_LIMIT + 1).collect()]
+    if not ids:
+        return None
     rows = received.where(F.col("Profile") == profile)
     if len(ids) <= PRUNE_LIST_LIMIT:
         rows = rows.where(F.col("Idx").isin(ids))
+        bound = len(ids)
     else:
-        rows = rows.join(touched, "Idx", "left_semi")
+        rows = rows.join(mine, "Idx", "left_semi")
+        bound = None
     summarize = gold.gold_charge_cycles if profile == "charge" else gold.gold_discharge_cycles
-    return summarize(rows)
+    return summarize(rows, bound)
 
 
 def start_gold_upsert(
@@ -75,12 +88,13 @@ def start_gold_upsert(
         spark = batch.sparkSession
         stamped = stamp_runs(batch, runs_dim)
         received.write(stamped, batch_id)
-        touched = stamped.select("Idx").distinct().persist()
+        touched = stamped.select("Idx", "Profile").distinct().persist()
         everything = received.read(spark, RECEIVED_SCHEMA)
         for profile, table in GOLD_TABLES.items():
-            summaries[profile].write(recompute(everything, touched, profile), batch_id)
-            latest = summaries[profile].latest(spark, ["CycleNumber"])
-            store.overwrite(table, latest)
+            fresh = recompute(everything, touched, profile)
+            if fresh is not None:
+                summaries[profile].write(fresh, batch_id)
+            store.overwrite(table, summaries[profile].latest(spark, ["CycleNumber"], GOLD_SCHEMAS[profile]))
         touched.unpersist()
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
