@@ -45,12 +45,6 @@ def ordinal(df: DataFrame, order_cols: list[str], name: str = "ordinal", partiti
     )
 
 
-def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "ordinal") -> DataFrame:
-    """``df`` with the zero-based position of each row (see ``ordinal``)."""
-    pos = ordinal(df, order_cols, name)
-    return df.join(pos, [*order_cols], "inner") if order_cols else df
-
-
 def dense_rank_values(df: DataFrame, col: str, name: str) -> DataFrame:
     """Distinct non-NULL values of ``col`` numbered 1..n in ascending order."""
     values = df.select(col).where(F.col(col).isNotNull()).distinct()

@@ -42,20 +42,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
-    """Broadcast ``df`` only when its row count is proven to be at most ``limit``.
-
-    The frame must be deterministic (it is counted, then used).  Returns the
-    frame, hinted when small, and its row count.  Beyond the limit the join
-    falls back to a shuffle join, where adaptive execution splits skewed keys.
-    """
-    df = materialize(df)
-    rows = df.count()
-    if rows <= limit:
-        return F.broadcast(df), rows
-    return df, rows
-
-
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``materialize`` plus the row count, taken from the same computation."""
     if checkpoint_dir(df):
