@@ -39,9 +39,11 @@ def bronze_impedance_samples(spark: SparkSession, root: str, store: Store | None
 
 def _write_cells(pipe: Pipeline, store: Store, cells: DataFrame, prefix: str) -> DataFrame:
     present = refresh.chemistries_present(pipe)
-    for chem in CHEMISTRY_TABLES:
-        if chem in present:
-            store.overwrite(f"{prefix}_{chem}_discharge", cells.where(F.col("Chemistry") == chem).drop("Chemistry"))
+
+    def write(chem):
+        store.overwrite(f"{prefix}_{chem}_discharge", cells.where(F.col("Chemistry") == chem).drop("Chemistry"))
+
+    refresh.in_parallel(write, [c for c in CHEMISTRY_TABLES if c in present])
     parts = [
         store.read(f"{prefix}_{chem}_discharge").select(F.lit(chem).alias("Chemistry"), "*")
         for chem in CHEMISTRY_TABLES
@@ -63,11 +65,14 @@ def silver_profile_samples(spark: SparkSession, root: str, store: Store | None =
     """Charge and discharge bronze rows carried over unchanged into the two silver tables."""
     store = _store(spark, store)
     pipe = Pipeline(spark, root)
-    out = []
-    for profile in ("charge", "discharge"):
+    pipe.runs.agg(F.count("Profile")).collect()
+
+    def load(profile):
         b = store.overwrite(f"Bronze_NASA_{profile}", pipe.bronze_profile(profile))
-        out.append(store.overwrite(f"Silver_NASA_{profile}", b))
-    return silver_ops.silver_profile_samples(out[0], out[1])
+        return store.overwrite(f"Silver_NASA_{profile}", b)
+
+    charge, discharge = refresh.in_parallel(load, ["charge", "discharge"])
+    return silver_ops.silver_profile_samples(charge, discharge)
 
 
 def silver_impedance(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
@@ -101,10 +106,11 @@ def gold_cell_cycles(spark: SparkSession, root: str, store: Store | None = None)
     pipe = Pipeline(spark, root)
     present = refresh.chemistries_present(pipe)
     cycles = pipe.gold_cells()
-    parts = []
-    for chem in CHEMISTRY_TABLES:
-        if chem in present:
-            parts.append(store.overwrite(f"Gold_Stf_{chem}_discharge_cycles", cycles.where(F.col("Manufacture") == chem)))
+
+    def write(chem):
+        return store.overwrite(f"Gold_Stf_{chem}_discharge_cycles", cycles.where(F.col("Manufacture") == chem))
+
+    parts = refresh.in_parallel(write, [c for c in CHEMISTRY_TABLES if c in present])
     out = parts[0] if parts else cycles.limit(0)
     for p in parts[1:]:
         out = out.unionByName(p)
