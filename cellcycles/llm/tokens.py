@@ -7,12 +7,13 @@ skipped.  Words repeat, so every worker remembers the pieces of text it has met
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
 import unicodedata
+from array import array
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,11 @@ class Codec:
         self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"] or ""
         pairs = [tuple(p.split(" ") if isinstance(p, str) else p) for p in model["merges"]]
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        self.symbols = _byte_symbols()
+        # Symbols are ids throughout; a pair is one number, and its rank tells what it merges to.
+        self.ranks = {self.ids[a] << 32 | self.ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [self.ids[a + b] for a, b in pairs]
+        self.inner = [self.ids[s] for s in _byte_symbols()]
+        self.last = [self.ids[s + self.end] for s in _byte_symbols()]
         steps = vocabulary["pre_tokenizer"]["pretokenizers"]
         split = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
         self.words = regex.compile(split)
@@ -48,37 +52,40 @@ class Codec:
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         strings = {i: s for s, i in (self.ids | self.special).items()}
         self.strings = pa.array([strings.get(i) for i in range(max(strings) + 1)])
+        self.word = lru_cache(REMEMBERED_PIECES)(self._word)
         self.piece = lru_cache(REMEMBERED_PIECES)(self._piece)
 
     def _piece(self, piece: str) -> bytes:
         """Ids, as 32-bit integers, of a piece of text between spaces."""
         words = self.words.findall(lowered(unicodedata.normalize("NFC", piece)))
-        return np.array([i for word in words for i in self._word(word)], np.int32).tobytes()
-
-    def _word(self, word: str) -> list[int]:
-        """Ids of one word, by merging its best-ranked neighbours first."""
-        symbols = [self.symbols[b] for b in word.encode()]
-        symbols[-1] += self.end
-        left, right = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        queue = []
-
-        def offer(i: int, j: int) -> None:
-            if i >= 0 and j < len(symbols) and (rank := self.ranks.get((symbols[i], symbols[j]))) is not None:
-                heapq.heappush(queue, (rank, i, j, symbols[i], symbols[j]))
-
-        for i in range(len(symbols) - 1):
-            offer(i, i + 1)
+        return b"".join(map(self.word, words))
+
+    def _word(self, word: str) -> bytes:
+        """Ids of one word, by merging its best-ranked neighbours first; of equal pairs, the first."""
+        data, rank_of, merged = word.encode(), self.ranks.get, self.merged
+        symbols = [self.inner[b] for b in data]
+        symbols[-1] = self.last[data[-1]]
+        size = len(symbols)
+        left, right = list(range(-1, size - 1)), list(range(1, size + 1))
+        ranks = [rank_of(a << 32 | b) for a, b in zip(symbols, symbols[1:])]
+        queue = [rank * size + i for i, rank in enumerate(ranks) if rank is not None]
+        heapify(queue)
         while queue:
-            _, i, j, a, b = heapq.heappop(queue)
-            if symbols[i] != a or symbols[j] != b or right[i] != j:
+            rank, i = divmod(heappop(queue), size)
+            j = right[i]
+            if j == size or rank_of(symbols[i] << 32 | symbols[j]) != rank:
                 continue  # one of the two has been merged since
-            symbols[i], symbols[j] = a + b, ""
-            right[i] = right[j]
-            if right[j] < len(symbols):
-                left[right[j]] = i
-            offer(left[i], i)
-            offer(i, right[i])
-        return [self.ids[s] for s in symbols if s]
+            symbols[i] = new = merged[rank]
+            symbols[j] = -1
+            before, after = left[i], right[j]
+            right[i] = after
+            if after < size:
+                left[after] = i
+                if (rank := rank_of(new << 32 | symbols[after])) is not None:
+                    heappush(queue, rank * size + i)
+            if before >= 0 and (rank := rank_of(symbols[before] << 32 | new)) is not None:
+                heappush(queue, rank * size + before)
+        return array("i", [s for s in symbols if s >= 0]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; the strings of special tokens become those tokens."""

@@ -52,12 +52,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span of ``codes``, the same wherever the span stands."""
-    up, down = _powers.to(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * up[: len(codes)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+class Spans:
+    """Hashes of any spans of a sequence of 64-bit codes, the same wherever a span stands."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        up, self.down = _powers.to(len(codes) + 1)
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * up[: len(codes)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
 @dataclass
@@ -69,6 +73,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    spans: Spans
     hashes: np.ndarray
 
     @property
@@ -81,7 +86,7 @@ class Words:
         if len(self.hashes) < n:
             return np.zeros(0, np.uint64)
         starts = np.arange(len(self.hashes) - n + 1)
-        return _span_hashes(self.hashes, starts, starts + n)
+        return Spans(self.hashes)(starts, starts + n)
 
     def whole(self, n: int) -> np.ndarray:
         """Words from which ``n`` words follow in the same row."""
@@ -117,9 +122,8 @@ def words(texts: pa.Array, in_word: np.ndarray, fold: bool = False) -> Iterator[
         edges = own[(own > 0) & (own < len(part))]
         before[edges], after[edges - 1] = False, False
         starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-        yield Words(
-            first, np.searchsorted(starts, own), starts, ends, part, _span_hashes(codes[part], starts, ends)
-        )
+        spans = Spans(codes[part])
+        yield Words(first, np.searchsorted(starts, own), starts, ends, part, spans, spans(starts, ends))
         first = last
 
 
