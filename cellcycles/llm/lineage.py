@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's shared checkpoint folder and read from there.
-
-    The folder is the one in ``spark.checkpoint.dir``; where none is set, a folder in the warehouse is used.
-    """
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The session's folder for checkpoints: that in ``spark.checkpoint.dir``, or else one in the warehouse."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        conf = df.sparkSession.conf
-        warehouse = conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        context.setCheckpointDir(conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read from there."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()

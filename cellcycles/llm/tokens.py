@@ -116,8 +116,9 @@ def _codec(vocabulary: str) -> Codec:
 
 
 def _vocabulary(spark: SparkSession, path: str):
-    """The vocabulary file's text, sent to each executor once; such files hold a few megabytes."""
-    return spark.sparkContext.broadcast(spark.read.text(path, wholetext=True).first()[0])
+    """The vocabulary file's text, read where the session runs and sent to each executor once; a few megabytes."""
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(file.read())
 
 
 def encoder(spark: SparkSession, path: str):
@@ -145,12 +146,14 @@ def decoder(spark: SparkSession, path: str):
     return decode
 
 
-def document_tokens(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them.
+def vocabulary_path() -> str:
+    """The vocabulary file for words in the folder named by the environment variable TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    ``vocabulary`` is the vocabulary file; by default, that for words in the folder named by TOKENIZER_DIR.
-    """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    path = vocabulary_path()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     encoded = docs.select("doc_id", encoder(spark, path)("text").alias("ids"))
     return encoded.select(
