@@ -48,7 +48,7 @@ def contamination(
     windows = index.select(F.explode("index.windows").alias("window"), "item").distinct()
 
     rows = docs.drop(name).select(F.struct("*").alias("row"))
-    texts = rows.select("row", F.col("row")[text].alias("text"), F.xxhash64(F.col("row")[text]).alias("key"))
+    texts = rows.select("row", F.col("row")[text].alias("text"), F.xxhash64("row").alias("key"))
     suspects = (
         texts.select("key", F.explode(seeds_of(lengths, LETTERS_AND_DIGITS, True)("text")).alias("seed"))
         .join(seeds, "seed")

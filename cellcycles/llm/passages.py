@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcycles.llm.lineage import saved
 from cellcycles.llm.spans import covered, seeds_of, windows_of
 from cellcycles.llm.words import NOT_SPACE, words
 
@@ -35,45 +36,49 @@ def _cut(length: int):
 
 
 def without_repeated_passages(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = PASSAGE_WORDS, name: str = "passages"
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = PASSAGE_WORDS
 ) -> DataFrame:
-    """``docs`` with the struct ``name``: ``n_words``, ``n_removed`` and ``kept``, the words that stay.
+    """(``doc_id``, ``n_words``, ``n_removed``, ``kept``) of every row of ``docs``; ``kept`` has the words that stay.
 
     Words are runs of characters other than white space.  A word goes if it lies in ``length`` consecutive words
     that also occur in a document with a smaller id; repeats within one document stay.  Documents are joined on
     winnowed seeds, and only the windows around seeds of two or more documents are compared, each with the smallest
     id that has it, so a passage costs as many rows as it has copies.  Null and empty texts have no words, rows
-    without id keep all their words and take none from others, rows with the same id don't affect each other, and
-    an existing column ``name`` is replaced.
+    without id keep all their words and take none from others, and rows with the same id don't affect each other.
     """
-    rows = docs.drop(name).select(F.struct("*").alias("row"))
-    texts = rows.select("row", F.col("row")[text].alias("text"), F.col("row")[doc_id].alias("id"))
-    seeds = texts.where("id is not null").select("id", F.explode(seeds_of([length], NOT_SPACE, False)("text")).alias("seed"))
-    spread = seeds.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    suspects = seeds.join(spread.select("seed"), "seed").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
-    windows = (
-        texts.select("id", "text")
-        .join(suspects, "id")
-        .select("id", F.explode(windows_of([length], NOT_SPACE, False)("text", "seeds")).alias("window"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    seeds = F.explode(seeds_of([length], NOT_SPACE, False)("text"))
+    found = texts.where("id is not null").select("id", seeds.alias("seed"))
+    spread = found.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    # Seeds that later documents have may take words from these, seeds that earlier ones have may cost words here.
+    suspects = saved(
+        found.join(spread, "seed")
+        .groupBy("id")
+        .agg(
+            F.collect_set(F.when(F.col("id") < F.col("high"), F.col("seed"))).alias("given"),
+            F.collect_set(F.when(F.col("id") > F.col("low"), F.col("seed"))).alias("taken"),
+        )
+    )
+    # All three joins have the texts on their left, dealt by id, so Spark shuffles the texts once.
+    seeded = texts.join(suspects, "id", "left")
+    windows = windows_of([length], NOT_SPACE, False)
+    firsts = (
+        seeded.select("id", F.explode(windows("text", "given")).alias("window"))
+        .groupBy("window")
+        .agg(F.min("id").alias("first"))
     )
-    firsts = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     repeats = (
-        windows.join(firsts.select("window", "low"), "window")
-        .where("low < id")
+        seeded.select("id", F.explode(windows("text", "taken")).alias("window"))
+        .join(firsts, "window")
+        .where(F.coalesce(F.col("first") < F.col("id"), F.lit(False)))
         .groupBy("id")
         .agg(F.collect_set("window").alias("repeats"))
     )
-    return (
-        texts.join(repeats, "id", "left")
-        .withColumn(name, _cut(length)("text", "repeats"))
-        .select("row.*", name)
-    )
+    cut = texts.join(repeats, "id", "left").select("id", _cut(length)("text", "repeats").alias("cut"))
+    return cut.select(F.col("id").alias("doc_id"), "cut.*")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of words, of words cut as repeats of earlier documents, and a digest of the rest."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    found = without_repeated_passages(docs)
-    return found.select(
-        "doc_id", "passages.n_words", "passages.n_removed", F.sha2("passages.kept", 256).alias("kept_sha256")
-    )
+    found = without_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from cellcycles.llm.words import Words, long_lists, mixed, words
@@ -119,8 +120,8 @@ def index_of(length: int, in_word: np.ndarray, fold: bool):
 
 
 def _where(texts: pa.Array, lists: pa.Array) -> pa.Array:
-    """Texts of the rows that have a list; null elsewhere."""
-    return pa.compute.if_else(lists.is_valid(), texts, pa.scalar(None, texts.type))
+    """Texts of the rows that have values in their list; null elsewhere."""
+    return pc.if_else(pc.greater(pc.list_value_length(lists), 0), texts, pa.scalar(None, texts.type))
 
 
 def covered(run: Words, hits: pa.Array, lengths: list[int]) -> np.ndarray:
