@@ -59,7 +59,7 @@ def without_repeated_passages(
             F.collect_set(F.when(F.col("id") > F.col("low"), F.col("seed"))).alias("taken"),
         )
     )
-    # All three joins have the texts on their left, dealt by id, so Spark shuffles the texts once.
+    # All three joins have the same texts on their left, without any filter, so Spark shuffles the texts once.
     seeded = texts.join(suspects, "id", "left")
     windows = windows_of([length], NOT_SPACE, False)
     firsts = (
@@ -70,9 +70,8 @@ def without_repeated_passages(
     repeats = (
         seeded.select("id", F.explode(windows("text", "taken")).alias("window"))
         .join(firsts, "window")
-        .where(F.coalesce(F.col("first") < F.col("id"), F.lit(False)))
         .groupBy("id")
-        .agg(F.collect_set("window").alias("repeats"))
+        .agg(F.collect_set(F.when(F.col("first") < F.col("id"), F.col("window"))).alias("repeats"))
     )
     cut = texts.join(repeats, "id", "left").select("id", _cut(length)("text", "repeats").alias("cut"))
     return cut.select(F.col("id").alias("doc_id"), "cut.*")
