@@ -46,9 +46,10 @@ def without_repeated_passages(
     id that has it, so a passage costs as many rows as it has copies.  Null and empty texts have no words, rows
     without id keep all their words and take none from others, and rows with the same id don't affect each other.
     """
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    texts = rows.where("id is not null")
     seeds = F.explode(seeds_of([length], NOT_SPACE, False)("text"))
-    found = texts.where("id is not null").select("id", seeds.alias("seed"))
+    found = texts.select("id", seeds.alias("seed"))
     spread = found.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     # Seeds that later documents have may take words from these, seeds that earlier ones have may cost words here.
     suspects = saved(
@@ -59,7 +60,7 @@ def without_repeated_passages(
             F.collect_set(F.when(F.col("id") > F.col("low"), F.col("seed"))).alias("taken"),
         )
     )
-    # All three joins have the same texts on their left, without any filter, so Spark shuffles the texts once.
+    # All three joins have the same texts on their left, so Spark shuffles the texts once.
     seeded = texts.join(suspects, "id", "left")
     windows = windows_of([length], NOT_SPACE, False)
     firsts = (
@@ -73,7 +74,9 @@ def without_repeated_passages(
         .groupBy("id")
         .agg(F.collect_set(F.when(F.col("first") < F.col("id"), F.col("window"))).alias("repeats"))
     )
-    cut = texts.join(repeats, "id", "left").select("id", _cut(length)("text", "repeats").alias("cut"))
+    unnamed = rows.where("id is null").withColumn("repeats", F.array().cast("array<bigint>"))
+    judged = texts.join(repeats, "id", "left").unionByName(unnamed)
+    cut = judged.select("id", _cut(length)("text", "repeats").alias("cut"))
     return cut.select(F.col("id").alias("doc_id"), "cut.*")
 
 
