@@ -66,16 +66,14 @@ def discharge_capacity(rows: DataFrame, capacities: DataFrame) -> DataFrame:
     )
 
 
-def cell_discharge_capacity(
-    samples: DataFrame, workbooks: DataFrame, specs: DataFrame, max_workbooks: int | None = None
-) -> DataFrame:
+def cell_discharge_capacity(samples: DataFrame, workbooks: DataFrame, specs: DataFrame) -> DataFrame:
     """Charge delivered by each workbook, against its chemistry's nominal capacity.
 
     ``samples``: raw cell rows of indexed workbooks; exact repeats collapse.
     ``workbooks``: path and chemistry of each indexed workbook.
     """
-    rows = samples.distinct().where(valid_number("test_time_s") & valid_number("current_a"))
-    rows = rows.join(workbooks.select(F.col("path").alias("source_path"), "chemistry"), "source_path")
+    rows = samples.where(valid_number("test_time_s") & valid_number("current_a"))
+    rows = rows.join(workbooks.select(F.col("path").alias("source_path"), "chemistry"), "source_path").distinct()
     # Remaining columns break ties of (time, row) so the walk order is total.
     tiebreak = ["ingested_at", "current_a", "voltage_v", "step_index", "step_time_s", "surface_temp_degc", "date_time", "manufacturer"]
     walked = with_previous(
@@ -90,7 +88,7 @@ def cell_discharge_capacity(
         F.coalesce(F.sum(_trapezoid(dt, F.col("current_a"), F.col("prev_current_a"))), F.lit(0.0)).alias("capacity_ah")
     )
     discharging = rows.where(F.col("current_a") < 0)
-    medians = exact_medians(discharging, ["source_path"], {"_i_median": "current_a"}, max_groups=max_workbooks)
+    medians = exact_medians(discharging, ["source_path"], {"_i_median": "current_a"})
     nominal = F.broadcast(specs.select("chemistry", F.col("nominal_capacity_ah").alias("nominal_ah")))
     return (
         per_file.join(medians, "source_path", "left")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcycles.operators.sizing import hinted
 
 # Raw CSV column -> bronze column, per profile, in table order.
 CHARGE_COLUMNS = {
@@ -56,16 +55,14 @@ def assign_row_ids(df: DataFrame, name: str = "Id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def bronze_profile_samples(samples: DataFrame, runs: DataFrame, profile: str, runs_small: bool | None = None) -> DataFrame:
+def bronze_profile_samples(samples: DataFrame, runs: DataFrame, profile: str) -> DataFrame:
     """Bronze rows of one profile: renamed readings, Id, Profile, Idx, FileName, AmbientTemperature.
 
     ``runs`` comes from ``profile_runs``; rows of unlisted paths are dropped,
-    repeated and late rows are kept.  ``runs_small`` says whether the run
-    dimension was already counted and found small enough to broadcast; when
-    unknown it is counted here.
+    repeated and late rows are kept.
     """
     mapping = PROFILE_COLUMNS[profile]
-    dim = hinted(runs.where(F.col("Profile") == profile).select("path", *RUN_TAIL), runs, runs_small)
+    dim = runs.where(F.col("Profile") == profile).select("path", *RUN_TAIL)
     stamped = assign_row_ids(samples.select(F.col("source_path").alias("path"), *mapping))
     return stamped.join(dim, "path").select(
         "Id", *[F.col(src).alias(dst) for src, dst in mapping.items()], *RUN_TAIL
@@ -83,9 +80,9 @@ def cell_workbook_runs(cell_index: DataFrame) -> DataFrame:
     )
 
 
-def bronze_cell_samples(samples: DataFrame, cell_index: DataFrame, index_small: bool | None = None) -> DataFrame:
+def bronze_cell_samples(samples: DataFrame, cell_index: DataFrame) -> DataFrame:
     """Bronze rows of every indexed workbook, with unit-free names, label and composite Idx."""
-    dim = hinted(cell_workbook_runs(cell_index), cell_index, index_small)
+    dim = cell_workbook_runs(cell_index)
     stamped = assign_row_ids(samples.select(F.col("source_path").alias("path"), *CELL_COLUMNS))
     return stamped.join(dim, "path").select(
         "Chemistry",

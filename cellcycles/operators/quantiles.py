@@ -1,12 +1,12 @@
 """Exact medians per group that stay exact and parallel when one group is huge.
 
 Spark's ``median`` keeps every distinct value of a group in one task, which
-breaks when a single run holds a large share of all rows.  Here the values of
-all groups are range-partitioned on (group, measure, value), so a hot group is
-spread over many tasks.  Inside each sorted partition a row's position is its
-``monotonically_increasing_id``; per-partition counts give each partition's
-offset within the group, which locates the one or two middle rows exactly.
-Those rows are picked with a join on their id.
+breaks when a single run holds a large share of all rows.  Here a first pass
+takes a quantile sketch per group, whose size is fixed and whose error is
+bounded, and brackets each median between two values.  A second pass counts
+the values below the bracket and by value those inside it, both before the
+shuffle, and finds the middle ranks among them.  Nothing depends on how rows
+lie in partitions.
 
 NaN sorts above every number, as in Spark's ordering, and NULLs are skipped.
 An even count gives the midpoint of the two middle values, computed as
@@ -18,73 +18,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcycles.operators.sizing import BROADCAST_ROW_LIMIT
+from cellcycles.operators.sizing import materialize
 
+# The sketch is off by at most 1 in ACCURACY of a group's rows; the bracket is three times as wide to either side.
+ACCURACY = 1000
+MARGIN = 3 / ACCURACY
 
-def exact_medians(
-    df: DataFrame,
-    keys: list[str],
-    columns: dict[str, str],
-    partitions: int | None = None,
-    max_groups: int | None = None,
-) -> DataFrame:
+
+def exact_medians(df: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
     """Exact median of each source column per group.
 
     ``columns`` maps an output name to a source column.  Returns one row per
     group that has at least one non-NULL value in some column, with keys and
     the outputs (NULL for a column without values in that group).
-
-    ``max_groups`` is a proven upper bound of the number of groups, if known.
-    The picked ids (at most two per group and column) are then broadcast, so
-    the long rows are not shuffled again for that join; otherwise adaptive
-    execution chooses the join at run time.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(columns)
-    pairs = F.array(
-        *[
-            F.struct(F.lit(i).alias("_m"), F.col(src).cast("double").alias("_v"))
-            for i, src in enumerate(columns.values())
-        ]
-    )
-    long = df.select(*keys, F.inline(pairs)).where(F.col("_v").isNotNull())
-    sort_cols = [*keys, "_m", "_v"]
-    ranged = (
-        long.repartitionByRange(n_parts, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_rid", F.monotonically_increasing_id())
+    values = [F.col(source).cast("double") for source in columns.values()]
+    # Sketches know no NaN; infinity takes its place there and opens the bracket upwards.
+    finite = [F.when(F.isnan(v), float("inf")).otherwise(v) for v in values]
+    brackets = materialize(
+        df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+            *[F.percentile_approx(v, [0.5 - MARGIN, 0.5 + MARGIN], ACCURACY).alias(f"_b{i}") for i, v in enumerate(finite)],
+            *[F.count(v).alias(f"_n{i}") for i, v in enumerate(values)],
+        )
     )
-    # Segment = the part of one (group, measure) inside one range partition.
-    segments = ranged.groupBy(*keys, "_m", F.shiftright("_rid", 33).alias("_pid")).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first"), F.max("_v").alias("_top")
+    same_keys = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    joined = df.select(*keys, *[F.col(c) for c in dict.fromkeys(columns.values())]).join(brackets, same_keys).select(
+        *keys,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_m"),
+                        v.alias("_v"),
+                        F.col(f"_b{i}")[0].alias("_from"),
+                        F.col(f"_b{i}")[1].alias("_to"),
+                        F.col(f"_n{i}").alias("_n"),
+                    )
+                    for i, v in enumerate(values)
+                ]
+            )
+        ),
     )
-    group = Window.partitionBy(*keys, "_m")
-    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    segments = segments.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))).withColumn(
-        "_n", F.sum("_cnt").over(group)
+    inside = (F.col("_v") <= F.col("_to")) | (F.col("_to") == float("inf"))
+    counts = (
+        joined.where(F.col("_v").isNotNull() & inside)
+        .withColumn("_v", F.when(F.col("_v") >= F.col("_from"), F.col("_v")))  # all values below count as one NULL
+        .groupBy(*keys, "_m", "_n", "_v")
+        .agg(F.count(F.lit(1)).alias("_count"))
     )
-    low = F.floor((F.col("_n") - 1) / 2)
-    high = F.floor(F.col("_n") / 2)
+    upwards = Window.partitionBy(*keys, "_m").orderBy(F.col("_v").asc_nulls_first())
+    ranked = counts.withColumn("_last", F.sum("_count").over(upwards))
 
-    def target(rank):
-        inside = (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_cnt"))
-        return F.when(inside, F.col("_first") + rank - F.col("_before"))
+    def holds(rank):
+        return (F.col("_last") >= rank) & (F.col("_last") - F.col("_count") < rank)
 
-    targets = segments.select(
-        F.inline(
-            F.array(
-                F.struct(target(low).alias("_rid"), F.lit(0).alias("_which")),
-                F.struct(target(high).alias("_rid"), F.lit(1).alias("_which")),
-            )
-        )
-    ).where(F.col("_rid").isNotNull())
-    if max_groups is not None and 2 * max_groups * len(names) <= BROADCAST_ROW_LIMIT:
-        targets = F.broadcast(targets)
-    picked = ranged.join(targets, "_rid").groupBy(*keys, "_m").agg(
-        F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_hi"),
+    picked = ranked.groupBy(*keys, "_m").agg(
+        F.max(F.when(holds(F.floor((F.col("_n") + 1) / 2)), F.col("_v"))).alias("_lo"),
+        F.max(F.when(holds(F.floor(F.col("_n") / 2) + 1), F.col("_v"))).alias("_hi"),
     )
-    med = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(0.5 * F.col("_lo") + 0.5 * F.col("_hi"))
+    median = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(0.5 * F.col("_lo") + 0.5 * F.col("_hi"))
     # NaN == NaN is true in Spark, so a NaN pair keeps NaN.
-    return picked.groupBy(*keys).agg(*[F.max(F.when(F.col("_m") == i, med)).alias(name) for i, name in enumerate(names)])
+    return picked.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_m") == i, median)).alias(name) for i, name in enumerate(names)]
+    )

@@ -4,8 +4,8 @@ A window with ``orderBy`` and no ``partitionBy`` sorts everything in a
 single partition.  ``ordinal`` instead range-partitions the rows, numbers
 them inside each sorted partition with ``monotonically_increasing_id`` and
 adds the row count of all earlier partitions, taken from a one-row-per-
-partition table.  Only the sort keys pass through the range exchange, so the
-counting branch and the numbering branch read the same reused exchange.
+partition table.  The numbered keys are written once, so counting and numbering
+see the same partitions whatever plan computes them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellcycles.operators.sizing import materialize
+
 _LOCAL_MASK = (1 << 33) - 1
 
 
@@ -26,16 +28,13 @@ def ordinal(df: DataFrame, order_cols: list[str], name: str = "ordinal", partiti
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = df.select(*order_cols)
-    ranged = (
+    ranged = materialize(
         keys.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_rid", 33))
     )
-    # The count branch keeps every sort column alive so both branches share one exchange.
-    counts = ranged.groupBy("_pid").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.max(F.col(c)).alias(f"_mx{i}") for i, c in enumerate(order_cols)]
-    )
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     # One row per partition: always small enough to broadcast.

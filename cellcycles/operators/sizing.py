@@ -1,68 +1,23 @@
-"""Size checks before a broadcast, and lineage cuts for small dimensions."""
+"""Cutting the lineage of intermediate results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is shipped to every executor.  Run and file
-# dimensions hold one narrow row per file, so this stays far below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
-
+import uuid
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    """The reliable checkpoint folder the session names, if any."""
-    sc = df.sparkSession.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
-    try:
-        conf = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        conf = None
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    return None
+from pyspark.sql import DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small, deterministic frame.
-
-    With a checkpoint folder configured the frame is written there (reliable
-    checkpoint, survives executor loss).  Without one the frame is returned
-    unchanged and recomputed when needed, which is cheap for dimensions.
-    """
-    if checkpoint_dir(df):
-        # Persist first so the rows are computed once for the checkpoint write.
-        df = df.persist()
-        cut = df.checkpoint(eager=True)
-        df.unpersist()
-        return cut
-    return df
-
-
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize`` plus the row count, taken from the same computation."""
-    if checkpoint_dir(df):
-        df = df.persist()
-        rows = df.count()
-        cut = df.checkpoint(eager=True)
-        df.unpersist()
-        return cut, rows
-    return df, df.count()
-
-
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether a deterministic frame has at most ``limit`` rows (one counting job)."""
-    return df.count() <= limit
-
-
-def hinted(df: DataFrame, base: DataFrame, small: bool | None) -> DataFrame:
-    """``df`` with a broadcast hint when ``base`` (its source dimension) is known to be small.
+    """``df`` written once as Parquet to the session's shared checkpoint folder and read from there.
 
-    ``df`` is a filter or projection of ``base``, so ``base``'s row count bounds it.
+    The folder is the one in ``spark.checkpoint.dir``; where none is set, a
+    folder in the warehouse is used.  The copy survives the loss of executors,
+    and Spark knows its size, so it broadcasts small copies in joins by itself.
     """
-    if small is None:
-        small = is_small(base)
-    return F.broadcast(df) if small else df
+    context, conf = df.sparkSession.sparkContext, df.sparkSession.conf
+    if not context.getCheckpointDir():
+        warehouse = conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+        context.setCheckpointDir(conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    path = f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

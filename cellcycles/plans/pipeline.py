@@ -2,9 +2,8 @@
 
 ``Pipeline`` wires the operators together without writing anything; the
 refresh jobs in ``cellcycles.plans.refresh`` write its frames into a store.
-The run dimensions (one row per file) are computed once per pipeline, cut
-from their lineage when the session has a checkpoint folder, and counted
-once to decide whether joins may broadcast them.
+The run dimensions (one row per file) are computed and written once per
+pipeline; Spark broadcasts them where their size allows.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellcycles.operators import bronze, gold, silver
 from cellcycles.operators.quality import dedup_samples, first_delivery
-from cellcycles.operators.sizing import BROADCAST_ROW_LIMIT, materialize_counted
+from cellcycles.operators.sizing import materialize
 from cellcycles.sources import manifest, metadata
 from cellcycles.sources.raw import LabSource
 
@@ -35,47 +34,30 @@ class Pipeline:
         return manifest.profile_file_index(self.source.source_files())
 
     @cached_property
-    def _cell_index_counted(self) -> tuple[DataFrame, int]:
-        return materialize_counted(manifest.cell_file_index(self.source.source_files()))
-
-    @property
     def cell_index(self) -> DataFrame:
-        return self._cell_index_counted[0]
-
-    @property
-    def cell_index_small(self) -> bool:
-        return self._cell_index_counted[1] <= BROADCAST_ROW_LIMIT
+        return materialize(manifest.cell_file_index(self.source.source_files()))
 
     @cached_property
-    def _runs_counted(self) -> tuple[DataFrame, int]:
-        return materialize_counted(metadata.profile_runs(self.profile_index, self.source.run_metadata()))
-
-    @property
     def runs(self) -> DataFrame:
         """path, Idx, FileName, Profile, AmbientTemperature, seq of every profile file.
 
         Computing it fails on a file without a metadata line or an unknown profile.
         """
-        return self._runs_counted[0]
-
-    @property
-    def runs_small(self) -> bool:
-        return self._runs_counted[1] <= BROADCAST_ROW_LIMIT
+        return materialize(metadata.profile_runs(self.profile_index, self.source.run_metadata()))
 
     def run_dim(self, *profiles: str) -> DataFrame:
-        """The run dimension of some profiles, keyed by source_path, broadcast when small."""
-        dim = self.runs.where(F.col("Profile").isin(*profiles)).select(
+        """The run dimension of some profiles, keyed by source_path."""
+        return self.runs.where(F.col("Profile").isin(*profiles)).select(
             F.col("path").alias("source_path"), "Idx", "Profile", "AmbientTemperature", "seq"
         )
-        return F.broadcast(dim) if self.runs_small else dim
 
     # --- bronze ----------------------------------------------------------
     def bronze_profile(self, profile: str) -> DataFrame:
         samples = self.source.impedance_samples() if profile == "impedance" else self.source.profile_samples()
-        return bronze.bronze_profile_samples(samples, self.runs, profile, self.runs_small)
+        return bronze.bronze_profile_samples(samples, self.runs, profile)
 
     def bronze_cells(self) -> DataFrame:
-        return bronze.bronze_cell_samples(self.source.cell_samples(), self.cell_index, self.cell_index_small)
+        return bronze.bronze_cell_samples(self.source.cell_samples(), self.cell_index)
 
     # --- silver ----------------------------------------------------------
     def silver_profiles(self) -> DataFrame:
@@ -88,26 +70,17 @@ class Pipeline:
         return silver.silver_cell_samples(self.bronze_cells())
 
     # --- gold ------------------------------------------------------------
-    @property
-    def run_count(self) -> int:
-        """Number of profile files: bounds the runs of any profile."""
-        return self._runs_counted[1]
-
-    @property
-    def workbook_count(self) -> int:
-        return self._cell_index_counted[1]
-
     def gold_charge(self) -> DataFrame:
-        return gold.gold_charge_cycles(self.bronze_profile("charge"), self.run_count)
+        return gold.gold_charge_cycles(self.bronze_profile("charge"))
 
     def gold_discharge(self) -> DataFrame:
-        return gold.gold_discharge_cycles(self.bronze_profile("discharge"), self.run_count)
+        return gold.gold_discharge_cycles(self.bronze_profile("discharge"))
 
     def gold_cells(self) -> DataFrame:
-        return gold.gold_cell_cycles(self.silver_cells(), self.workbook_count)
+        return gold.gold_cell_cycles(self.silver_cells())
 
     def gold_impedance(self) -> DataFrame:
-        return gold.gold_impedance_cycles(self.silver_impedance(), self.run_count)
+        return gold.gold_impedance_cycles(self.silver_impedance())
 
     def gold_profiles(self) -> DataFrame:
         """Charge and discharge summaries together, with the columns both share."""

@@ -147,18 +147,13 @@ def refresh_gold(
     store: Store,
     chemistries: set[str] | None = None,
     report: bool = True,
-    max_runs: int | None = None,
-    max_workbooks: int | None = None,
 ) -> DataFrame | None:
-    """Build the five gold tables from the silver tables; impedance gets no gold table here.
-
-    ``max_runs`` and ``max_workbooks`` bound the number of runs when known (see ``exact_medians``).
-    """
+    """Build the five gold tables from the silver tables; impedance gets no gold table here."""
     jobs = [
-        ("Gold_NASA_charge_cycles", lambda: gold.gold_charge_cycles(store.read("Silver_NASA_charge"), max_runs)),
+        ("Gold_NASA_charge_cycles", lambda: gold.gold_charge_cycles(store.read("Silver_NASA_charge"))),
         (
             "Gold_NASA_discharge_cycles",
-            lambda: gold.gold_discharge_cycles(store.read("Silver_NASA_discharge"), max_runs),
+            lambda: gold.gold_discharge_cycles(store.read("Silver_NASA_discharge")),
         ),
     ]
     for chem in CHEMISTRY_TABLES:
@@ -168,7 +163,6 @@ def refresh_gold(
                     f"Gold_Stf_{chem}_discharge_cycles",
                     lambda chem=chem: gold.gold_cell_cycles(
                         store.read(f"Silver_Stf_{chem}_discharge").withColumn("Chemistry", F.lit(chem)),
-                        max_workbooks,
                     ),
                 )
             )
@@ -187,7 +181,7 @@ def full_refresh(pipe: Pipeline, store: Store) -> DataFrame:
     refresh_bronze_cells(pipe, store, report=False)
     compact_bronze(store)
     refresh_silver(store, present, report=False)
-    refresh_gold(store, present, report=False, max_runs=pipe.run_count, max_workbooks=pipe.workbook_count)
+    refresh_gold(store, present, report=False)
     absent = set(CHEMISTRY_TABLES) - present
 
     def count(item):

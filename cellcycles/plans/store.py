@@ -1,10 +1,11 @@
 """A catalog database of Parquet tables with declared schemas.
 
-Writes match columns by name and keep the declared order.  Each table lives
-in its own folder under the store location (by default the session's
-warehouse); compaction writes a complete new copy into a new folder beside it
-and only then points the table at it, so readers never see a half-written
-table.
+Writes match columns by name and keep the declared order.  Every write goes to
+a new folder under the store location (by default the session's warehouse), and
+the table is pointed at it only once it is complete.  So a failed write leaves
+the old rows, jobs that write the same table don't disturb each other, and a
+store reads what it has written itself, whatever others have written since.
+Replaced folders stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellcycles.schemas import ALL_TABLES, columns
 
@@ -29,6 +31,7 @@ class Store:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             location = f"{warehouse.rstrip('/')}/{database}.db"
         self.location = location.rstrip("/")
+        self.written: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def name(self, table: str) -> str:
@@ -40,37 +43,49 @@ class Store:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def _create(self, table: str, if_not_exists: bool) -> None:
+    def _new_location(self, table: str) -> str:
+        return f"{self.base_location(table)}/{uuid.uuid4().hex[:12]}"
+
+    def _switch(self, table: str, location: str) -> DataFrame:
+        """Point the table at a complete folder, and return the rows there."""
         tier, ddl = ALL_TABLES[table]
-        guard = "IF NOT EXISTS " if if_not_exists else ""
         self.spark.sql(
-            f"CREATE TABLE {guard}{self.name(table)} ({ddl}) USING parquet "
-            f"LOCATION '{self.base_location(table)}' TBLPROPERTIES ('quality' = '{tier}')"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl}) USING parquet "
+            f"LOCATION '{location}' TBLPROPERTIES ('quality' = '{tier}')"
         )
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.name(table))
+        self.written[table] = location
+        return self.read(table)
 
     def declare(self, table: str) -> None:
         """Create or reset a table: declared schema, tier property, no rows."""
+        empty = self.spark.createDataFrame([], ALL_TABLES[table][1])
+        location = self._new_location(table)
+        empty.write.parquet(location)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self._create(table, if_not_exists=False)
-        empty = self.spark.createDataFrame([], self.spark.table(self.name(table)).schema)
-        empty.write.insertInto(self.name(table), overwrite=True)
+        self._switch(table, location)
 
     def ensure(self, table: str) -> None:
         if not self.exists(table):
-            self._create(table, if_not_exists=True)
+            self.declare(table)
 
     def read(self, table: str) -> DataFrame:
+        """The rows that this store has written last, or else those of the catalog's table."""
+        if table in self.written:
+            return self.spark.read.schema(ALL_TABLES[table][1]).parquet(self.written[table])
         return self.spark.table(self.name(table))
 
     def overwrite(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace a table's rows with ``df``, matching columns by name; returns the table."""
-        self.ensure(table)
-        df.select(*columns(table)).write.insertInto(self.name(table), overwrite=True)
-        self.spark.catalog.refreshTable(self.name(table))
-        return self.read(table)
+        """Replace a table's rows with ``df``, matching columns by name; returns the rows written."""
+        fields = StructType.fromDDL(ALL_TABLES[table][1]).fields
+        location = self._new_location(table)
+        df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields)).write.parquet(location)
+        return self._switch(table, location)
 
     def append(self, table: str, df: DataFrame) -> None:
         self.ensure(table)
+        self.written.pop(table, None)
         df.select(*columns(table)).write.insertInto(self.name(table), overwrite=False)
 
     def current_location(self, table: str) -> str:
@@ -90,13 +105,12 @@ class Store:
         failure leaves the table on its old files.  Nothing is deleted: the
         previous folder stays until its owner removes it.
         """
-        target = f"{self.base_location(table)}__compacted_{uuid.uuid4().hex[:12]}"
+        target = self._new_location(table)
         src = self.read(table)
         before = src.count()
         src.hint("rebalance").write.mode("errorifexists").parquet(target)
         written = self.spark.read.parquet(target).count()
         if written != before:
             raise RuntimeError(f"compaction of {table} wrote {written} rows, expected {before}")
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
-        self.spark.catalog.refreshTable(self.name(table))
+        self._switch(table, target)
         return written

@@ -95,7 +95,7 @@ def cell_file_index(files: DataFrame) -> DataFrame:
         (F.row_number().over(_by(["chemistry", "temperature_label"], ["name", "path"])) - 1).cast("int"),
     )
     indexed = file_pos.join(folder_pos, ["chemistry", "temperature_label"])
-    idx = F.concat(F.col("folder_pos").cast("string"), F.col("file_pos").cast("string")).try_cast("int")
+    idx = F.concat(F.col("folder_pos").cast("string"), F.col("file_pos").cast("string")).cast("int")
     return indexed.where(F.col("name").endswith(".xlsx")).select(
         "path",
         "chemistry",

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import sys
 from datetime import timedelta
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cellcycles.functions.numeric import nan_to_null
 from cellcycles.plans.store import Store
@@ -17,11 +13,7 @@ from cellcycles.streaming.sinks import BatchLog
 
 CYCLE_STATS_COLUMNS = ["source_path", "lines", "min_temp", "max_temp", "last_time", "last_ingest"]
 LATE_AFTER = timedelta(hours=24)
-LATE_SCHEMA = "source_path string, first_ingest timestamp, late_rows bigint, last_ingest timestamp"
-
-# Functions of this module run on executors; ship them by value so executors
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ARRIVAL_SCHEMA = "source_path string, ingested_at timestamp, arrived bigint"
 
 
 def cycle_stats(deduped_stream: DataFrame) -> DataFrame:
@@ -56,34 +48,6 @@ def start_cycle_stats(deduped_stream: DataFrame, results_path: str, checkpoint:
     return writer.start()
 
 
-def _late_rows_state(key, batches, state):
-    """Per file: first ingest, late rows and last ingest, carried in the state store (microseconds)."""
-    if state.exists:
-        first, late, last = state.get
-    else:
-        first, late, last = None, 0, None
-    for pdf in batches:
-        ts = pdf["_us"]
-        if first is None:
-            first = int(ts.min())
-        late += int((ts > first + int(LATE_AFTER / timedelta(microseconds=1))).sum())
-        last = int(ts.max()) if last is None else max(last, int(ts.max()))
-    state.update((first, late, last))
-    yield pd.DataFrame({"source_path": [key[0]], "_first_us": [first], "late_rows": [late], "_last_us": [last]})
-
-
-def late_arrivals_state(arrivals_stream: DataFrame) -> DataFrame:
-    """Stateful per-file late-row counter over a stream of (source_path, ingested_at) in arrival order."""
-    micros = arrivals_stream.select("source_path", F.unix_micros("ingested_at").alias("_us"))
-    return micros.groupBy("source_path").applyInPandasWithState(
-        _late_rows_state,
-        outputStructType="source_path string, _first_us bigint, late_rows bigint, _last_us bigint",
-        stateStructType="first bigint, late bigint, last bigint",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def start_late_arrivals(
     arrivals_stream: DataFrame,
     log: BatchLog,
@@ -91,39 +55,34 @@ def start_late_arrivals(
     available_now: bool = True,
     store: Store | None = None,
 ):
-    """Log the cumulative late-row counts of every file touched by a batch.
+    """Log how many rows of each file arrived at each time, batch by batch.
 
-    With a ``store`` the alerts table is republished from the log after every batch.
+    A replayed batch replaces its own counts.  With a ``store`` the alerts table is republished after every batch.
     """
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        log.write(
-            updates.select(
-                "source_path",
-                F.timestamp_micros("_first_us").alias("first_ingest"),
-                "late_rows",
-                F.timestamp_micros("_last_us").alias("last_ingest"),
-            ),
-            batch_id,
-        )
+    def sink(arrivals: DataFrame, batch_id: int) -> None:
+        log.write(arrivals.groupBy("source_path", "ingested_at").agg(F.count(F.lit(1)).alias("arrived")), batch_id)
         if store is not None:
             publish_alerts(log, store)
 
-    writer = (
-        late_arrivals_state(arrivals_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = arrivals_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def late_alerts(log: BatchLog, spark) -> DataFrame:
-    """Current alerts: the latest counts of each file that has late rows."""
-    latest = log.latest(spark, ["source_path"], LATE_SCHEMA)
-    return latest.where(F.col("late_rows") > 0).select("source_path", "first_ingest", "late_rows", "last_ingest")
+    """Files with rows that arrived more than a day after the file's first, in whatever order they were logged."""
+    arrivals = log.read(spark, ARRIVAL_SCHEMA)
+    spans = arrivals.groupBy("source_path").agg(
+        F.min("ingested_at").alias("first_ingest"), F.max("ingested_at").alias("last_ingest")
+    )
+    late = arrivals.join(spans, "source_path").where(F.col("ingested_at") > F.col("first_ingest") + F.lit(LATE_AFTER))
+    return (
+        late.groupBy("source_path", "first_ingest", "last_ingest")
+        .agg(F.sum("arrived").alias("late_rows"))
+        .select("source_path", "first_ingest", "late_rows", "last_ingest")
+    )
 
 
 def publish_alerts(log: BatchLog, store: Store) -> DataFrame:

@@ -4,8 +4,8 @@ Each micro-batch appends its readings (stamped with their run) to a received
 log partitioned by run index.  Runs that received readings are recomputed
 over everything received so far — the log is read only for those runs,
 pruned by partition — and the recomputed summaries are logged per batch.  The
-gold tables are then rewritten from the latest logged summary of every run:
-replaced runs take their new row, new runs are inserted, others are kept.
+gold tables are then rewritten with the latest logged summary of every run that
+has streamed in; rows of all other runs are kept.
 """
 
 from __future__ import annotations
@@ -48,29 +48,14 @@ def stamp_runs(batch: DataFrame, runs_dim: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many touched runs are pruned by partition value; more use a semi-join.
-PRUNE_LIST_LIMIT = 10_000
+def recompute(received: DataFrame, touched: DataFrame, profile: str) -> DataFrame:
+    """Summaries of the touched runs of ``profile`` over all their received readings.
 
-
-def recompute(received: DataFrame, touched: DataFrame, profile: str) -> DataFrame | None:
-    """Summaries of the touched runs of ``profile`` over all their received readings; None if none was touched.
-
-    The received log is partitioned by run index, so a short list of touched
-    runs reads only their folders.
+    The received log is partitioned by run index, so Spark can skip the folders of other runs.
     """
     mine = touched.where(F.col("Profile") == profile).select("Idx")
-    ids = [r[0] for r in mine.limit(PRUNE_LIST_LIMIT + 1).collect()]
-    if not ids:
-        return None
-    rows = received.where(F.col("Profile") == profile)
-    if len(ids) <= PRUNE_LIST_LIMIT:
-        rows = rows.where(F.col("Idx").isin(ids))
-        bound = len(ids)
-    else:
-        rows = rows.join(mine, "Idx", "left_semi")
-        bound = None
-    summarize = gold.gold_charge_cycles if profile == "charge" else gold.gold_discharge_cycles
-    return summarize(rows, bound)
+    rows = received.where(F.col("Profile") == profile).join(mine, "Idx", "left_semi")
+    return (gold.gold_charge_cycles if profile == "charge" else gold.gold_discharge_cycles)(rows)
 
 
 def start_gold_upsert(
@@ -91,10 +76,11 @@ def start_gold_upsert(
         touched = stamped.select("Idx", "Profile").distinct().persist()
         everything = received.read(spark, RECEIVED_SCHEMA)
         for profile, table in GOLD_TABLES.items():
-            fresh = recompute(everything, touched, profile)
-            if fresh is not None:
-                summaries[profile].write(fresh, batch_id)
-            store.overwrite(table, summaries[profile].latest(spark, ["CycleNumber"], GOLD_SCHEMAS[profile]))
+            summaries[profile].write(recompute(everything, touched, profile), batch_id)
+            streamed = summaries[profile].latest(spark, ["CycleNumber"], GOLD_SCHEMAS[profile])
+            store.ensure(table)
+            kept = store.read(table).join(streamed.select("CycleNumber"), "CycleNumber", "left_anti")
+            store.overwrite(table, streamed.unionByName(kept, allowMissingColumns=True))
         touched.unpersist()
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -38,14 +38,13 @@ def test_exact_medians_match_spark_median(spark):
             assert (x is None and y is None) or (x != x and y != y) or x == y, (g, a[g], b[g])
 
 
-def test_exact_medians_plan_reuses_one_range_exchange(spark):
+def test_exact_medians_shuffle_only_aggregated_rows(spark):
     df = spark.createDataFrame(_values(3), "g int, v double, w double")
-    plan = exact_medians(df, ["g"], {"mv": "v"})._jdf.queryExecution().executedPlan().toString()
     got = exact_medians(df, ["g"], {"mv": "v"})
     got.collect()
-    final = got._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
-    assert "ReusedExchange" in final or "ReusedExchange" in plan
+    final = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    below = [final[i + 1] for i, line in enumerate(final) if "Exchange hashpartitioning" in line]
+    assert below and all("HashAggregate" in line for line in below)
 
 
 def test_ordinal_is_dense_and_ordered(spark):
