@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 
 def _byte_symbols() -> list[str]:
