@@ -37,12 +37,12 @@ _BESIDE_NAMES = {
     "cookie", "cookies", "consent", "disclaimer", "footer", "form", "header", "masthead", "menu", "modal", "nav",
     "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-}
+}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "meter", "picture", "q", "ruby", "rt", "rp", "s", "samp", "small", "source", "span",
     "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 _VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param", "track"}
 # Elements that end where the next of their kind begins.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}

@@ -41,7 +41,7 @@ _SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "token": 0.9, "credential": 0.9,
     "credentials": 0.9, "apikey": 1.0, "private": 0.5, "auth": 0.5, "access": 0.4, "api": 0.4, "client": 0.2,
     "signing": 0.5, "encryption": 0.5, "key": 0.5,
-}
+}
 
 
 def _sensitivity(name: str) -> float:
