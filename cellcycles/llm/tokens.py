@@ -128,7 +128,7 @@ def encoder(spark: SparkSession, path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(vocabulary.value)
-        ids = [codec.encode(text or "") for text in texts.to_pylist()]
+        ids = [codec.encode(text.as_py() or "") for text in texts]
         offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
 
