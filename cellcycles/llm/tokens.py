@@ -97,6 +97,12 @@ class Codec:
                 ids += map(self.piece, part.replace("\n", " ").split(" "))
         return np.frombuffer(b"".join(ids), np.int32)
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text of a column."""
+        ids = [self.encode(text.as_py() or "") for text in texts]
+        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Texts of lists of ids: their vocabulary strings, with a space between them, as vocabularies without a
         decoder of their own have it."""
@@ -127,10 +133,7 @@ def encoder(spark: SparkSession, path: str):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary.value)
-        ids = [codec.encode(text.as_py() or "") for text in texts]
-        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        return _codec(vocabulary.value).encode_all(texts)
 
     return encode
 
@@ -146,6 +149,22 @@ def decoder(spark: SparkSession, path: str):
     return decode
 
 
+def round_trip(spark: SparkSession, path: str):
+    """Column function: text to its token ``ids`` and the ``decoded`` text of these ids; null counts as empty.
+
+    Both steps run in the same worker, which takes half the memory of an encoder and a decoder side by side.
+    """
+    vocabulary = _vocabulary(spark, path)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(vocabulary.value)
+        ids = codec.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+    return both
+
+
 def vocabulary_path() -> str:
     """The vocabulary file for words in the folder named by the environment variable TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -153,12 +172,11 @@ def vocabulary_path() -> str:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
-    path = vocabulary_path()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    encoded = docs.select("doc_id", encoder(spark, path)("text").alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", round_trip(spark, vocabulary_path())("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decoder(spark, path)("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

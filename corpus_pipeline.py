@@ -16,7 +16,7 @@ from cellcycles.llm.contamination import contamination
 from cellcycles.llm.lineage import shared_folder
 from cellcycles.llm.secret_scan import redacted, secrets_in
 from cellcycles.llm.simhash import near_copies
-from cellcycles.llm.tokens import decoder, encoder, vocabulary_path
+from cellcycles.llm.tokens import round_trip, vocabulary_path
 from cellcycles.llm.toxicity import REJECT_SCORE, toxicity_scorer
 
 
@@ -47,9 +47,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents as ids: ``doc_id``, ``lang``, ``source``, ``ids``, ``n_tokens`` and ``decoded``, the text of the ids."""
-    path = vocabulary_path()
-    encoded = docs.select("doc_id", "lang", "source", encoder(spark, path)("text").alias("ids"))
-    return encoded.select("*", F.size("ids").alias("n_tokens"), decoder(spark, path)("ids").alias("decoded"))
+    coded = docs.select("doc_id", "lang", "source", round_trip(spark, vocabulary_path())("text").alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"), "coded.decoded")
 
 
 STAGES = [
