@@ -12,6 +12,7 @@ import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REMEMBERED_PIECES = 200_000
+#: Texts that a worker encodes and decodes before it hands them on.
+ROWS_AT_ONCE = 250
 
 
 def _byte_symbols() -> list[str]:
@@ -152,15 +155,17 @@ def decoder(spark: SparkSession, path: str):
 def round_trip(spark: SparkSession, path: str):
     """Column function: text to its token ``ids`` and the ``decoded`` text of these ids; null counts as empty.
 
-    Both steps run in the same worker, which takes half the memory of an encoder and a decoder side by side.
+    Both steps run in the same worker, a few texts at a time, so it never holds the ids and strings of a whole batch.
     """
     vocabulary = _vocabulary(spark, path)
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
-    def both(texts: pa.Array) -> pa.Array:
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(vocabulary.value)
-        ids = codec.encode_all(texts)
-        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+        for texts in batches:
+            for k in range(0, len(texts), ROWS_AT_ONCE):
+                ids = codec.encode_all(texts.slice(k, ROWS_AT_ONCE))
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
     return both
 
