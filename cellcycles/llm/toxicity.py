@@ -136,11 +136,16 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def toxicity_scorer(spark: SparkSession, docs: DataFrame, labels: DataFrame):
-    """A scorer learned from the labelled documents outside the held-out third."""
+def toxicity_scorer(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS):
+    """A scorer learned from at most ``max_rows`` labelled documents outside the held-out third.
+
+    They are chosen by id and hash of the text; only then are their texts looked up, so no other text is shuffled.
+    """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    rows = docs.select("doc_id", "text").where(~held_out("doc_id")).join(known, "doc_id")
-    return scorer(spark, train(rows))
+    rows = docs.where(~held_out("doc_id")).select("doc_id", "text", F.xxhash64("text").alias("content"))
+    labelled = rows.select("doc_id", "content").distinct().join(known, "doc_id")
+    chosen = labelled.orderBy(F.xxhash64("content", "toxic"), "doc_id").limit(max_rows)
+    return scorer(spark, train(rows.join(F.broadcast(chosen), ["doc_id", "content"]), max_rows=max_rows))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
