@@ -27,12 +27,16 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _NAMED_HINT = re.compile(r"(?ai:passw|secret|token|api_?key)")
 
-# An assignment: a name, perhaps quoted or dotted; `=`, `:`, `:=` or `=>`; a quoted literal, a name or a bare value.
+# An assignment: a name, perhaps quoted or dotted; `=`, `:`, `:=` or `=>`; a quoted literal, or the first character of a
+# name or a bare value.  A backslash escapes a quote, unless no other quote follows on the line.
 _ASSIGNMENT = re.compile(
-    r"""(?<![\w$.-])["']?(?P<name>[A-Za-z_$][\w$.-]{0,127})["']?[\x20\t]*(?::=|=>|=(?!=)|:(?!:|//))[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n\\]{1,512})"|'(?P<single>[^'\n\\]{1,512})'|(?P<bare>[^\s"'`,;(){}\[\]<>]{1,512}))""",
+    r"""(?<![\w$.-])["']?(?P<name>[A-Za-z_$][\w$.-]*+)["']?[\x20\t]*(?::=|=>|=(?!=)|:(?!:|//))[\x20\t]*"""
+    r"""(?:"(?P<double>(?:[^"\\\n]++|\\(?:\r?\n|.))++(?=")|[^"\n]++)"""
+    r""""|'(?P<single>(?:[^'\\\n]++|\\(?:\r?\n|.))++(?=')|[^'\n]++)'"""
+    r"""|(?P<bare>[^\s"'`,;(){}\[\]<>]))""",
     re.ASCII,
 )
+_BARE = re.compile(r"""[^\s"'`,;(){}\[\]<>]++""", re.ASCII)
 _NAME = re.compile(r"[A-Za-z_$][\w$]*(?:\.[A-Za-z_$][\w$]*)*", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -48,26 +52,47 @@ def _sensitivity(name: str) -> float:
     return sum(_SENSITIVE.get(part.lower(), 0.0) for part in set(_NAME_PARTS.findall(name)))
 
 
-def _randomness(literal: str) -> float:
+def _randomness(counts: Counter) -> float:
     """Bits per character relative to three bits, at most 1; a word of letters alone counts half."""
-    n = len(literal)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
-    return min(1.0, bits / 3) * (0.5 if literal.isalpha() else 1.0)
+    n = counts.total()
+    bits = -sum(c / n * math.log2(c / n) for c in counts.values() if c)
+    return min(1.0, bits / 3) * (0.5 if all(x.isalpha() for x, c in counts.items() if c) else 1.0)
 
 
 def _literals(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that sensitive names hold, directly or through other names."""
+    """Spans of literals that sensitive names hold, directly or through other names.
+
+    A literal that is no secret itself is read for assignments, too, as in a URL.
+    """
     held: dict[str, tuple[int, int]] = {}
     scores: dict[tuple[int, int], float] = {}
-    for found in _ASSIGNMENT.finditer(text):
+    counts, counted = Counter(), (0, 0)
+    at = bare_end = inside = 0
+    while found := _ASSIGNMENT.search(text, at):
         kind = found.lastgroup or ""
-        name, span, value = found["name"], found.span(kind), found[kind]
-        if kind == "bare" and _NAME.fullmatch(value) and value in held:
-            span = held[value]  # a constant keeps the place of its literal
-        held[name] = span
+        name, span = found["name"], found.span(kind)
+        if kind == "bare":
+            if span[0] >= bare_end:
+                bare_end = _BARE.match(text, span[0]).end()
+            span = span[0], bare_end
+        at, end = span
+        if kind == "bare" and _NAME.fullmatch(text, *span):
+            span = held.get(text[slice(*span)], span)  # a constant keeps the place of its literal
+        if at < inside:
+            held.setdefault(name, span)  # what a literal says doesn't replace a constant
+        else:
+            held[name] = span
+        inside = max(inside, end)
         weight = _sensitivity(name)
         if weight >= MIN_SCORE / 2 and span[1] - span[0] >= MIN_LITERAL:
-            scores[span] = max(scores.get(span, 0.0), weight * _randomness(text[slice(*span)]))
+            if span[1] == counted[1] and span[0] >= counted[0]:  # the rest of a value that was counted
+                counts.subtract(text[counted[0] : span[0]])
+            else:
+                counts = Counter(text[slice(*span)])
+            counted = span
+            scores[span] = max(scores.get(span, 0.0), weight * _randomness(counts))
+            if scores[span] >= MIN_SCORE / 2:
+                at = end
     return [span for span, score in scores.items() if score >= MIN_SCORE / 2]
 
 
