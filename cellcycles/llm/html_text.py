@@ -2,8 +2,8 @@
 
 A page is read as blocks of text, each with the path of block tags above it.  Per path, text length and punctuation are
 added up over the page.  Paths with much text and punctuation per block hold the article; the values of a path are
-smoothed with those of its siblings, and of a heading with all that stands below the same parent, so headings and
-one-line paragraphs of an article follow its long ones.
+smoothed with those of its siblings, and of a heading with all that stands below the same parent.  Last, a block follows
+the best path of the article that it stands in, so headings, lists, tables and one-line paragraphs stay with long ones.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,10 +45,34 @@ _INLINE = {
     "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 _VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param", "track"}
+# Elements that hold an article's text, and those that are part of the text around them.
+_ARTICLE = {"article", "main"}
+_FLOW = {
+    "p", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "section", "blockquote", "pre", "figure", "figcaption", "details",
+    "summary", "address", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th",
+}
 # Elements that end where the next of their kind begins.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+class _Element(NamedTuple):
+    """An open element."""
+
+    tag: str
+    #: Whether it stands beside the article.
+    beside: bool = False
+    #: The element whose text this one is part of, and its tag.
+    home: tuple[int, str] = (0, "")
+
+
+class _Block(NamedTuple):
+    path: tuple[str, ...]
+    text: str
+    linked: int
+    """Characters within links."""
+    home: tuple[int, str]
+
+
 def _beside(tag: str, attributes: str) -> bool:
     """Whether an element stands beside the article, by its tag or by its names."""
     if tag in _BESIDE:
@@ -58,17 +83,23 @@ def _beside(tag: str, attributes: str) -> bool:
     return not words.isdisjoint(_BESIDE_NAMES)
 
 
-def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(path, text, characters within links) of each block, without those beside the article."""
-    blocks, stack = [], [("", False)]
+def _opened(tag: str, attributes: str, above: _Element, place: int) -> _Element:
+    """The element that opens at ``place`` in the page."""
+    part = tag not in _ARTICLE and (above.home[1] in _ARTICLE or tag in _FLOW)
+    return _Element(tag, above.beside or _beside(tag, attributes), above.home if part else (place, tag))
+
+
+def _blocks(html: str) -> list[_Block]:
+    """The blocks of text of a page, without those beside the article."""
+    blocks, stack = [], [_Element("")]
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
-        if text and not stack[-1][1]:
-            blocks.append((tuple(tag for tag, _ in stack), text, linked))
+        if text and not stack[-1].beside:
+            blocks.append(_Block(tuple(x.tag for x in stack), text, linked, stack[-1].home))
         pieces.clear()
         linked = 0
 
@@ -90,7 +121,7 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
                 pieces.append(" ")
         elif tag:
             end_block()
-            tags = [t for t, _ in stack]
+            tags = [x.tag for x in stack]
             if found["end"]:
                 if tag in tags:
                     del stack[len(tags) - 1 - tags[::-1].index(tag) :]
@@ -98,7 +129,7 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
                 if tags[-1] == "p" or tags[-1] in _SIBLINGS.get(tag, ()):
                     stack.pop()
                 if tag not in _VOID:
-                    stack.append((tag, stack[-1][1] or _beside(tag, found["attributes"])))
+                    stack.append(_opened(tag, found["attributes"], stack[-1], at))
             in_link = False
     text_until(len(html))
     end_block()
@@ -109,7 +140,7 @@ def main_text(html: str) -> str:
     """The blocks of the article, in page order, with an empty line between them."""
     blocks = _blocks(html)
     totals: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in blocks:
+    for path, text, linked, *_ in blocks:
         marks = len(_PUNCTUATION.findall(text)) if linked < len(text) else 0
         above = [("below", path[:n]) for n in range(1, len(path))]
         for key in (path, ("beside", path[:-1]), *above):
@@ -120,10 +151,19 @@ def main_text(html: str) -> str:
     ratio = {key: chars / n * (1 + marks / n) for key, (n, chars, marks) in totals.items()}
     fused = {
         path: max(ratio[path], ratio["below" if _HEADING.fullmatch(path[-1]) else "beside", path[:-1]])
-        for path in {path for path, _, _ in blocks if len(path) > 1}
+        for path in {block.path for block in blocks if len(block.path) > 1}
     } | {("",): ratio.get(("",), 0)}
     least = THRESHOLD * max(fused.values(), default=0)
-    return "\n\n".join([text for path, text, _ in blocks if fused[path] >= least and fused[path] > 0])
+    best: dict[tuple[int, str], float] = defaultdict(float)
+    for block in blocks:
+        best[block.home] = max(best[block.home], fused[block.path])
+
+    def value(block: _Block) -> float:
+        # Outside an article element, a block of links alone may be a menu.
+        follows = block.linked < len(block.text) or block.home[1] == "article"
+        return best[block.home] if follows else fused[block.path]
+
+    return "\n\n".join([block.text for block in blocks if value(block) >= least and value(block) > 0])
 
 
 def main_text_of(html: Column | str) -> Column:
