@@ -59,8 +59,8 @@ class _Element(NamedTuple):
     """An open element."""
 
     tag: str
-    #: Whether it stands beside the article.
-    beside: bool = False
+    #: Elements from here up that stand beside the article by their tag or names, and whether they do so for certain.
+    beside: tuple[tuple[int, bool], ...] = ()
     #: The element whose text this one is part of, and its tag.
     home: tuple[int, str] = (0, "")
 
@@ -70,23 +70,47 @@ class _Block(NamedTuple):
     text: str
     linked: int
     """Characters within links."""
+    beside: tuple[tuple[int, bool], ...]
     home: tuple[int, str]
 
 
-def _beside(tag: str, attributes: str) -> bool:
-    """Whether an element stands beside the article, by its tag or by its names."""
-    if tag in _BESIDE:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    words = {w for found in _NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(found).lower())}
-    return not words.isdisjoint(_BESIDE_NAMES)
+def _named_beside(attributes: str) -> set[str]:
+    """Words in an element's names that say that it stands beside the article."""
+    return {w for x in _NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(x).lower())} & _BESIDE_NAMES
 
 
 def _opened(tag: str, attributes: str, above: _Element, place: int) -> _Element:
     """The element that opens at ``place`` in the page."""
-    part = tag not in _ARTICLE and (above.home[1] in _ARTICLE or tag in _FLOW)
-    return _Element(tag, above.beside or _beside(tag, attributes), above.home if part else (place, tag))
+    if tag in _ARTICLE:
+        # An article may lie in any element, which then counts by the text that it holds.
+        return _Element(tag, tuple((x, False) for x, _ in above.beside), (place, tag))
+    within = above.home[1] in _ARTICLE
+    home = above.home if within or tag in _FLOW else (place, tag)
+    own = {"header"} if within else set()  # the article's own
+    certain = tag in _BESIDE - own and tag != "form"
+    named = attributes and tag not in ("html", "body") and _named_beside(attributes) - own
+    if certain or tag == "form" or named:
+        return _Element(tag, (*above.beside, (place, certain)), home)
+    return _Element(tag, above.beside, home)
+
+
+def _without_beside(blocks: list[_Block], any_article: bool) -> list[_Block]:
+    """The blocks that don't stand beside the article.
+
+    An element that seems to stand beside it but holds most of the page's text is a wrapper.  Text of articles alone
+    counts if the page has any (``any_article``), and blocks count by the square of their length, so many short lines don't outweigh an
+    article.
+    """
+    if all(certain for block in blocks for _, certain in block.beside):
+        return [block for block in blocks if not block.beside]
+    held, total = defaultdict(int), 0
+    for block in blocks:
+        if (not any_article or block.home[1] in _ARTICLE) and not any(certain for _, certain in block.beside):
+            weight = max(0, len(block.text) - block.linked) ** 2
+            total += weight
+            for place, _ in block.beside:
+                held[place] += weight
+    return [b for b in blocks if all(not certain and 2 * held[place] > total for place, certain in b.beside)]
 
 
 def _blocks(html: str) -> list[_Block]:
@@ -94,12 +118,13 @@ def _blocks(html: str) -> list[_Block]:
     blocks, stack = [], [_Element("")]
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
+    any_article = False
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
-        if text and not stack[-1].beside:
-            blocks.append(_Block(tuple(x.tag for x in stack), text, linked, stack[-1].home))
+        if text:
+            blocks.append(_Block(tuple(x.tag for x in stack), text, linked, stack[-1].beside, stack[-1].home))
         pieces.clear()
         linked = 0
 
@@ -128,12 +153,13 @@ def _blocks(html: str) -> list[_Block]:
             else:
                 if tags[-1] == "p" or tags[-1] in _SIBLINGS.get(tag, ()):
                     stack.pop()
+                any_article |= tag in _ARTICLE
                 if tag not in _VOID:
                     stack.append(_opened(tag, found["attributes"], stack[-1], at))
             in_link = False
     text_until(len(html))
     end_block()
-    return blocks
+    return _without_beside(blocks, any_article)
 
 
 def main_text(html: str) -> str:
