@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by product quantization: inverted lists, short codes, and exact cosines at the end.
 
 Vectors of unit length are dealt to the lists of their nearest centroids; what is left of each is coded per subspace.  A
-vector is compared with the codes in its own and in neighbouring lists by table look-up.  The error of each code is known,
-so no pair within reach is lost there, and only pairs that may link get an exact cosine.
+vector is compared with every list that can hold a vector within reach, in long lists with the codes by table look-up.  The
+error of each code is known, so no pair within reach is lost, and only pairs that may link get an exact cosine.
 """
 
 from __future__ import annotations
@@ -76,14 +76,14 @@ class Quantizer:
     def probes(self, x: np.ndarray) -> np.ndarray:
         """Which lists may hold neighbours of each row.
 
-        A neighbour lies in another list only if it is beyond the plane half way between the two centroids.  The reach in
-        that one direction is, for all but a few in a thousand neighbours, below three times its share of the dimensions.
+        A neighbour lies in another list only if it is beyond the plane half way between the two centroids, so a list is
+        left out only if that plane is out of reach.
         """
         distances = _distances(x, self.lists)
         near = distances.argmin(1)
         apart = np.sqrt(_distances(self.lists, self.lists))[near]
         beyond = (distances - distances[np.arange(len(x)), near][:, None]) / np.maximum(2 * apart, 1e-9)
-        return beyond <= min(1.0, 3 / np.sqrt(x.shape[1])) * self.reach
+        return beyond <= self.reach + 1e-6
 
     def candidates(self, queries: np.ndarray, members: np.ndarray, centroid: np.ndarray) -> np.ndarray:
         """Pairs of a query and a member of the list of ``centroid`` that may lie within reach, by table look-up."""
@@ -160,39 +160,42 @@ def near_vectors(
         )
     )
     sample = classes.orderBy(F.xxhash64("class")).limit(max_rows).select("vector").toPandas()["vector"]
-    n_lists = int(np.clip(np.sqrt(classes.count()), 1, MAX_LISTS))
+    sizes = classes.groupBy("label").count().agg(F.sum("count").alias("all"), F.max("count").alias("most")).first()
+    n_lists = int(np.clip(np.sqrt(sizes["all"]), 1, MAX_LISTS))
+    # Short lists share a shelf, so that a vector is sent to few places.
+    n_shelves = min(n_lists, -(-sizes["most"] // BLOCK))
     known = np.stack(sample.to_numpy()).astype(np.float64)
     known /= np.sqrt((known * known).sum(1))[:, None]
     reach = float(np.sqrt(2 - 2 * min_cosine))
     sent = vectors.sparkSession.sparkContext.broadcast(Quantizer.fit(known, n_lists, reach))
 
-    @F.arrow_udf("struct<own:int,probes:array<int>>")
+    @F.arrow_udf("struct<own:int,shelf:int,probes:array<int>>")
     def listed(batch: pa.Array) -> pa.Array:
         own, probes = [], []
+        shelf_of = np.arange(len(sent.value.lists)) * n_shelves // len(sent.value.lists)
         x = _unit(batch) if len(batch) else np.zeros((0, 1))
         for i in range(0, len(x), 1024):
             part = x[i : i + 1024]
             own += _nearest(part, sent.value.lists).tolist()
-            probes += [np.flatnonzero(p).tolist() for p in sent.value.probes(part)]
-        return pa.StructArray.from_arrays(
-            [pa.array(own, pa.int32()), pa.array(probes, pa.list_(pa.int32()))], ["own", "probes"]
-        )
+            probes += [np.unique(shelf_of[p]).tolist() for p in sent.value.probes(part)]
+        columns = [pa.array(own, pa.int32()), pa.array(shelf_of[np.array(own, int)], pa.int32())]
+        return pa.StructArray.from_arrays([*columns, pa.array(probes, pa.list_(pa.int32()))], ["own", "shelf", "probes"])
 
     placed = saved(classes.withColumn("at", listed("vector")).select("class", "label", "vector", "copies", "at.*"))
     blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
-    blocks = placed.groupBy("label", F.col("own").alias("list")).agg(blocks)
-    # Every member of a list is in one block; a query meets each block of each list that it probes.
-    members = placed.withColumnRenamed("own", "list").join(blocks, ["label", "list"])
+    blocks = placed.groupBy("label", "shelf").agg(blocks)
+    # Every member of a shelf is in one block; a query meets each block of each shelf that it probes.
+    members = placed.join(blocks, ["label", "shelf"])
     members = members.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
-    queries = placed.withColumn("list", F.explode("probes")).join(blocks, ["label", "list"])
+    queries = placed.withColumn("shelf", F.explode("probes")).join(blocks, ["label", "shelf"])
     queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["label", "list", "block", "class", "vector", "copies"]
-    # A list that many probe has its queries dealt, too, with the members of the block sent to each part.
+    columns = ["label", "shelf", "block", "own", "class", "vector", "copies"]
+    # A shelf that many probe has its queries dealt, too, with the members of the block sent to each part.
     parts = F.ceil(F.count("*") / F.first("blocks") / BLOCK).cast("int")
-    asked = queries.groupBy("label", "list").agg(parts.alias("parts"))
+    asked = queries.groupBy("label", "shelf").agg(parts.alias("parts"))
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    members = members.join(asked, ["label", "list"]).select(*columns, part)
-    queries = queries.join(asked, ["label", "list"]).select(
+    members = members.join(asked, ["label", "shelf"]).select(*columns, part)
+    queries = queries.join(asked, ["label", "shelf"]).select(
         *(F.col(c).alias(c) for c in columns), F.pmod(F.hash("class"), "parts").cast("int").alias("part")
     )
 
@@ -201,7 +204,9 @@ def near_vectors(
         if len(asking) and len(held):
             q, m = (_unit(t.column("vector").combine_chunks()) for t in (asking, held))
             q_class, m_class = (t.column("class").to_numpy() for t in (asking, held))
-            near = quantizer.candidates(q, m, quantizer.lists[key[1].as_py()])
+            near, lists = np.ones((len(q), len(m)), bool), held.column("own").to_numpy()
+            for k in np.flatnonzero(np.bincount(lists) > CODES):  # shorter ones take no longer without tables
+                near[:, lists == k] = quantizer.candidates(q, m[lists == k], quantizer.lists[k])
             some, other = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
             linked = near[np.ix_(some, other)] & (q[some] @ m[other].T >= min_cosine)
             linked &= q_class[some][:, None] != m_class[other]
@@ -211,7 +216,7 @@ def near_vectors(
         a, b, n = zip(*found) if found else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
 
-    group = ["label", "list", "block", "part"]
+    group = ["label", "shelf", "block", "part"]
     links = saved(
         queries.groupBy(*group).cogroup(members.groupBy(*group)).applyInArrow(compare, "a bigint, b bigint, n bigint")
     )
