@@ -131,24 +131,24 @@ def near_vectors(
 ) -> DataFrame:
     """(``vec_id``, ``n_links``, ``component_id``) of every row of ``vectors``.
 
-    Vectors of the same label link if their cosine is ``min_cosine`` or more.  ``n_links`` counts the other rows that a row
-    links with, and the component is named by the smallest id that can be reached.  Rows without id or label, and vectors
-    that are null, empty, zero or hold a null, NaN or infinite component link with nothing; so do vectors of another length
-    than most.  Equal vectors are one class, which is searched once.
+    Vectors of the same label and length link if their cosine is ``min_cosine`` or more.  ``n_links`` counts the other rows
+    that a row links with, and the component is named by the smallest id that can be reached.  Rows without id or label, and vectors
+    that are null, empty, zero or hold a null, NaN or infinite component link with nothing.  Equal vectors are one class,
+    which is searched once.  Centroids and codes are those of the most frequent length; vectors of other lengths are
+    compared in blocks.
     """
     finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     usable = F.col(vec_id).isNotNull() & F.col(label).isNotNull() & finite & F.exists(embedding, lambda x: x != 0)
     rows = vectors.select(
         F.col(vec_id).alias("vec_id"),
         F.when(usable, F.xxhash64(label, embedding)).alias("class"),
-        F.col(label).alias("label"),
+        F.struct(F.col(label).alias("label"), F.size(embedding).alias("length")).alias("label"),
         F.col(embedding).alias("vector"),
     )
     lengths = rows.where("class is not null").groupBy(F.size("vector").alias("n")).count()
     usual = lengths.orderBy(F.desc("count"), "n").first()
     if usual is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    rows = rows.withColumn("class", F.when(F.size("vector") == usual.n, F.col("class")))
     classes = saved(
         rows.where("class is not null")
         .groupBy("class")
@@ -159,7 +159,8 @@ def near_vectors(
             F.min("vec_id").alias("low"),
         )
     )
-    sample = classes.orderBy(F.xxhash64("class")).limit(max_rows).select("vector").toPandas()["vector"]
+    sample = classes.where(F.size("vector") == usual.n).orderBy(F.xxhash64("class")).limit(max_rows)
+    sample = sample.select("vector").toPandas()["vector"]
     sizes = classes.groupBy("label").count().agg(F.sum("count").alias("all"), F.max("count").alias("most")).first()
     n_lists = int(np.clip(np.sqrt(sizes["all"]), 1, MAX_LISTS))
     # Short lists share a shelf, so that a vector is sent to few places.
@@ -171,15 +172,17 @@ def near_vectors(
 
     @F.arrow_udf("struct<own:int,shelf:int,probes:array<int>>")
     def listed(batch: pa.Array) -> pa.Array:
-        own, probes = [], []
         shelf_of = np.arange(len(sent.value.lists)) * n_shelves // len(sent.value.lists)
-        x = _unit(batch) if len(batch) else np.zeros((0, 1))
-        for i in range(0, len(x), 1024):
-            part = x[i : i + 1024]
-            own += _nearest(part, sent.value.lists).tolist()
-            probes += [np.unique(shelf_of[p]).tolist() for p in sent.value.probes(part)]
-        columns = [pa.array(own, pa.int32()), pa.array(shelf_of[np.array(own, int)], pa.int32())]
-        return pa.StructArray.from_arrays([*columns, pa.array(probes, pa.list_(pa.int32()))], ["own", "shelf", "probes"])
+        own, probes = np.zeros(len(batch), np.int32), [[0]] * len(batch)
+        usual_length = np.flatnonzero(np.asarray(batch.value_lengths()) == sent.value.lists.shape[1])
+        for i in range(0, len(usual_length), 1024):
+            at = usual_length[i : i + 1024]
+            part = _unit(batch.take(pa.array(at)))
+            own[at] = _nearest(part, sent.value.lists)
+            for k, p in zip(at, sent.value.probes(part)):
+                probes[k] = np.unique(shelf_of[p]).tolist()
+        columns = [pa.array(own), pa.array(shelf_of[own], pa.int32()), pa.array(probes, pa.list_(pa.int32()))]
+        return pa.StructArray.from_arrays(columns, ["own", "shelf", "probes"])
 
     placed = saved(classes.withColumn("at", listed("vector")).select("class", "label", "vector", "copies", "at.*"))
     blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
@@ -205,7 +208,9 @@ def near_vectors(
             q, m = (_unit(t.column("vector").combine_chunks()) for t in (asking, held))
             q_class, m_class = (t.column("class").to_numpy() for t in (asking, held))
             near, lists = np.ones((len(q), len(m)), bool), held.column("own").to_numpy()
-            for k in np.flatnonzero(np.bincount(lists) > CODES):  # shorter ones take no longer without tables
+            coded = m.shape[1] == quantizer.lists.shape[1]
+            # Shorter lists take no longer without tables.
+            for k in np.flatnonzero(np.bincount(lists) > CODES) if coded else ():
                 near[:, lists == k] = quantizer.candidates(q, m[lists == k], quantizer.lists[k])
             some, other = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
             linked = near[np.ix_(some, other)] & (q[some] @ m[other].T >= min_cosine)
