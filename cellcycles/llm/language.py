@@ -23,6 +23,8 @@ from cellcycles.llm.words import text_buffers
 FEATURES = 4096
 #: Most labelled rows that the machines learn from.
 TRAINING_ROWS = 6_000
+#: Texts of each language that they learn from, if it has so many, however many languages there are.
+LEAST_ROWS = 30
 UNKNOWN = "und"
 
 #: Families of closely related languages by ISO 639-1 code; any other language is a family of its own.
@@ -62,10 +64,20 @@ def profiles(texts: pa.Array) -> np.ndarray:
     return np.array([_profile(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]).reshape(-1, FEATURES)
 
 
+def _shares(counts: dict[str, int], max_rows: int) -> dict[str, float]:
+    """The share of each language's texts to learn from: rare languages whole, the others in equal numbers."""
+    shares, left = {}, max_rows
+    for k, (lang, n) in enumerate(sorted(counts.items(), key=lambda x: x[1])):
+        rows = min(n, max(LEAST_ROWS, left // (len(counts) - k)))
+        shares[lang] = rows / n
+        left = max(0, left - rows)
+    return shares
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = TRAINING_ROWS):
     """Machines by task, each with weights and intercept, and the languages.
 
-    They learn from at most ``max_rows`` rows, chosen by a hash of their text.  Rows without language or text are left
+    They learn from about ``max_rows`` different texts, chosen by a hash, with some of every language.  Rows without language or text are left
     out.  A task is a family against the rest, or a pair of languages of one family.
     """
 
@@ -75,12 +87,15 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows:
         offsets = pa.array(np.arange(len(found) + 1, dtype=np.int32) * FEATURES)
         return pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))
 
-    bounded = (
+    known = (
         labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
         .select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text, lang).alias("order"))
-        .orderBy("order")
-        .limit(max_rows)
     )
+    counts = {r.lang: r["count"] for r in known.select("lang", "order").distinct().groupBy("lang").count().collect()}
+    share = F.lit(0.0)
+    for name, part in _shares(counts, max_rows).items():
+        share = F.when(F.col("lang") == name, part).otherwise(share)
+    bounded = known.where(F.col("order") / 2.0**64 + 0.5 <= share).dropDuplicates(["order"])
     rows = bounded.repartition(8).select("lang", array_to_vector(profile("text")).alias("features")).persist()
     langs = sorted(r.lang for r in rows.select("lang").distinct().collect())
     families = sorted({_family(x) for x in langs})

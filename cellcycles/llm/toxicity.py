@@ -81,13 +81,14 @@ class Ftrl:
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = TRAINING_ROWS):
     """A sparse model from rows with a 0/1 ``label``: feature ids, their weights and the intercept.
 
-    It learns in one task from at most ``max_rows`` rows, chosen by a hash of their text.  Rows without label are left
+    It learns in one task from at most ``max_rows`` different texts, chosen by a hash.  Rows without label are left
     out.  Without any labelled row, every score is one half.
     """
     order = F.xxhash64(text, label)
     bounded = (
         labelled.where(F.col(label).isin(0, 1))
         .select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"), order.alias("order"))
+        .dropDuplicates(["order"])
         .orderBy("order")
         .limit(max_rows)
     )
@@ -137,13 +138,14 @@ def held_out(doc_id: Column | str) -> Column:
 
 
 def toxicity_scorer(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS):
-    """A scorer learned from at most ``max_rows`` labelled documents outside the held-out third.
+    """A scorer learned from at most ``max_rows`` different labelled texts outside the held-out third.
 
     They are chosen by id and hash of the text; only then are their texts looked up, so no other text is shuffled.
     """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
     rows = docs.where(~held_out("doc_id")).select("doc_id", "text", F.xxhash64("text").alias("content"))
     labelled = rows.select("doc_id", "content").distinct().join(known, "doc_id")
+    labelled = labelled.groupBy("content", "toxic").agg(F.min("doc_id").alias("doc_id"))  # copies count once
     chosen = labelled.orderBy(F.xxhash64("content", "toxic"), "doc_id").limit(max_rows)
     return scorer(spark, train(rows.join(F.broadcast(chosen), ["doc_id", "content"]), max_rows=max_rows))
 

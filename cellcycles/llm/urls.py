@@ -73,7 +73,7 @@ def judged(
 
     URLs that a rule covers have its verdict, and label the rest: the share of blocked URLs by last part of the host, by
     its last two parts and by first part of the path is counted over all of them; the trees learn from at most
-    ``max_rows``, chosen by a hash of the URL.  A null URL has empty parts and is judged as an empty one.  If rules
+    ``max_rows`` different ones, chosen by a hash.  A null URL has empty parts and is judged as an empty one.  If rules
     block and allow nothing between them, or only one of both, all other URLs are allowed.
     """
     host, path = url_parts(F.col("row")[url])
@@ -107,7 +107,7 @@ def judged(
         featured = with_shares(frame).select("*", *(x.cast("double").alias(name) for name, x in lexical.items()))
         return VectorAssembler(inputCols=names, outputCol="features").transform(featured)
 
-    sample = known.orderBy(F.xxhash64("text"), "text").limit(max_rows)
+    sample = known.drop("row").distinct().orderBy(F.xxhash64("text"), "text").limit(max_rows)
     trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, seed=7).fit(assembled(sample))
     scored = trees.transform(assembled(rows)).withColumn("blocked", vector_to_array("probability")[1])
     verdict = F.coalesce("says", F.when(F.col("blocked") >= 0.5, "block").otherwise("allow"))
