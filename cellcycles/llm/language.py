@@ -6,6 +6,7 @@ from the rest; within a family, one machine for each pair of languages votes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +27,8 @@ TRAINING_ROWS = 6_000
 #: Texts of each language that they learn from, if it has so many, however many languages there are.
 LEAST_ROWS = 30
 UNKNOWN = "und"
+#: Texts whose profiles a task holds at once.
+BLOCK = 128
 
 #: Families of closely related languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -58,10 +61,12 @@ def _profile(data: np.ndarray) -> np.ndarray:
     return counts / max(np.sqrt(counts @ counts), 1e-9)
 
 
-def profiles(texts: pa.Array) -> np.ndarray:
-    """The profile of every text, as rows of a matrix."""
+def profiles(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The profile of every text, as rows of matrices of ``BLOCK`` rows at most."""
     offsets, data = text_buffers(texts)
-    return np.array([_profile(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]).reshape(-1, FEATURES)
+    for start in range(0, len(texts), BLOCK):
+        own = offsets[start : start + BLOCK + 1]
+        yield np.array([_profile(data[a:b]) for a, b in zip(own[:-1], own[1:])])
 
 
 def _shares(counts: dict[str, int], max_rows: int) -> dict[str, float]:
@@ -83,7 +88,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows:
 
     @F.arrow_udf("array<float>")
     def profile(texts: pa.Array) -> pa.Array:
-        found = profiles(texts).astype(np.float32)
+        found = np.concatenate([np.zeros((0, FEATURES), np.float32), *(p.astype(np.float32) for p in profiles(texts))])
         offsets = pa.array(np.arange(len(found) + 1, dtype=np.int32) * FEATURES)
         return pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))
 
@@ -122,8 +127,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def predict(texts: pa.Array, langs: list[str], machines: dict) -> tuple[np.ndarray, np.ndarray]:
     """The language of each text and a score from 0 to 1; texts aren't checked for letters."""
-    found = profiles(texts)
-    margins = {task: found @ weights + bias for task, (weights, bias) in machines.items()}
+    tasks, (weights, biases) = list(machines), zip(*machines.values()) if machines else ((), ())
+    weights = np.array(weights).reshape(-1, FEATURES).T
+    found = np.concatenate([np.zeros((0, len(tasks))), *(p @ weights + np.array(biases) for p in profiles(texts))])
+    margins = dict(zip(tasks, found.T))
     families = sorted({_family(x) for x in langs})
     known = {f: margins[f, None] for f in families if (f, None) in margins}
     if len(families) == 2:
