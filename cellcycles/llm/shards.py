@@ -69,9 +69,10 @@ def sharded(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text:
     placed = keyed.withColumn("range", _range_of(F.col("key"), splitters))
 
     full = placed.groupBy("range").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    # This table and those below have a few rows per range, so they are always small enough to broadcast.
     # A range with more than its share of documents or bytes is cut into parts that have no more.
     parts = F.ceil(F.greatest(F.col("rows") * ranges / max(rows, 1), F.col("bytes") * ranges / max(total, 1)) / 2)
-    placed = placed.join(full.select("range", parts.cast("int").alias("parts")), "range")
+    placed = placed.join(F.broadcast(full.select("range", parts.cast("int").alias("parts"))), "range")
     placed = placed.withColumn("part", F.pmod(F.xxhash64("row"), "parts").cast("int"))
 
     where = ["range", "part"]
@@ -82,14 +83,14 @@ def sharded(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text:
     upto = Window.partitionBy(*where).orderBy("key", "row")
     middle = F.col("start") + F.sum("size").over(upto) - F.col("size") / 2
     shard = F.least(F.floor(middle / F.lit(float(max(total, 1))) * shards), F.lit(shards - 1)).cast("int")
-    placed = placed.join(starts, where).withColumn("shard", shard)
+    placed = placed.join(F.broadcast(starts), where).withColumn("shard", shard)
 
     earlier = Window.partitionBy("shard").orderBy(*where).rowsBetween(Window.unboundedPreceding, -1)
     counts = placed.groupBy(*where, "shard").agg(F.count("*").alias("rows"))
     counts = counts.select(*where, "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first"))
     own = Window.partitionBy(*where, "shard").orderBy("key", "row")
     slot = F.col("first") + F.row_number().over(own) - 1
-    return placed.join(counts, [*where, "shard"]).select(
+    return placed.join(F.broadcast(counts), [*where, "shard"]).select(
         F.col("doc_id").alias(doc_id), "size", "text_crc32", "shard", slot.cast("bigint").alias("slot")
     )
 
