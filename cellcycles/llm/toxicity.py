@@ -53,9 +53,12 @@ class Ftrl:
     l2: float = 0.0
 
     def fit(self, rows: list[np.ndarray], labels: np.ndarray, passes: int = 5) -> tuple[np.ndarray, float]:
-        """Weights and intercept; each row is the set of its features."""
-        frequent = np.bincount(np.concatenate([*rows, np.zeros(0, np.int32)]), minlength=FEATURES) >= MIN_ROWS
-        rows = [row[frequent[row]] for row in rows]
+        """Weights and intercept; each row is the set of its features, and loses the rare ones."""
+        count = np.zeros(FEATURES, np.int32)
+        for row in rows:
+            count[row] += 1
+        for k, row in enumerate(rows):
+            rows[k] = row[count[row] >= MIN_ROWS]
         z, n = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
         order = np.random.default_rng(7)
         for _ in range(passes):
@@ -107,6 +110,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
         yield pa.RecordBatch.from_pydict({"at": [at], "weights": [weights[at].astype(float)], "bias": [bias]})
 
     model = bounded.coalesce(1).mapInArrow(fit, "at array<bigint>, weights array<double>, bias double").first()
+    if model is None:  # an empty table may have no task
+        return np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0
     return np.array(model["at"], np.int64), np.array(model["weights"], np.float32), model["bias"]
 
 
