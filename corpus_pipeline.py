@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcycles.llm.contamination import contamination
-from cellcycles.llm.lineage import shared_folder
+from cellcycles.llm.lineage import saved, shared_folder
 from cellcycles.llm.secret_scan import redacted, secrets_in
 from cellcycles.llm.simhash import near_copies
 from cellcycles.llm.tokens import round_trip, vocabulary_path
@@ -27,16 +27,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id, once.  Documents without id stay."""
-    copies = near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    """One document of each group of near copies: that with the smallest id, once.
+
+    Different texts with the same id are documents of their own, as are those without id, which come before all others.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("content"))
+    found = near_copies(docs.select(key.alias("key"), "text"), doc_id="key").where("doc_id = component_id")
+    kept = saved(found.groupBy(F.col("doc_id").alias("key")).count())
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    # Keys are hashed and texts pass by, so no task sorts or holds texts.
+    once = rows.join(kept.where("count = 1").hint("shuffle_hash"), "key", "left_semi")
+    repeated = kept.where("count > 1")
+    if not repeated.isEmpty():
+        once = once.union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return once.select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
-    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where("contamination.n_hit = 0").select(docs.columns)
+    """Documents without any passage of the benchmark.  Documents without words stay, and repeated rows each do."""
+    name = "contamination"
+    while name in docs.columns:
+        name += "_"
+    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), name=name)
+    return found.where(F.col(name)["n_hit"] == 0).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +59,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents as ids: ``doc_id``, ``lang``, ``source``, ``ids``, ``n_tokens`` and ``decoded``, the text of the ids."""
+    """All documents as ids: ``doc_id``, ``lang``, ``source``, ``ids``, ``n_tokens`` and ``decoded``, the text of the ids.
+
+    Null and empty texts have no ids; repeated rows are each encoded, and other columns are left out.
+    """
     coded = docs.select("doc_id", "lang", "source", round_trip(spark, vocabulary_path())("text").alias("coded"))
     return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"), "coded.decoded")
 
