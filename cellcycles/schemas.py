@@ -53,6 +53,12 @@ TABLES: dict[str, tuple[str, str]] = {
     **{f"Gold_Stf_{c}_discharge_cycles": ("gold", _GOLD_CELL) for c in CHEMISTRY_TABLES},
 }
 
+_RAW_PROFILE = (
+    "source_path STRING, line_no BIGINT, voltage_measured DOUBLE, current_measured DOUBLE, "
+    "temperature_measured DOUBLE, current_charge DOUBLE, voltage_charge DOUBLE, current_load DOUBLE, "
+    "voltage_load DOUBLE, time DOUBLE, ingested_at TIMESTAMP"
+)
+
 # Side tables written by reports and incremental jobs.
 SIDE_TABLES: dict[str, tuple[str, str]] = {
     "Gold_NASA_impedance_cycles": (
@@ -61,22 +67,29 @@ SIDE_TABLES: dict[str, tuple[str, str]] = {
         "BatteryImpedance_Magnitude_Median DOUBLE, RectifiedImpedance_Real_Median DOUBLE, "
         "RectifiedImpedance_Magnitude_Median DOUBLE, CycleAmbientTemperature INT",
     ),
-    "Bronze_profile_samples_dedup": (
-        "bronze",
-        "source_path STRING, line_no BIGINT, voltage_measured DOUBLE, current_measured DOUBLE, "
-        "temperature_measured DOUBLE, current_charge DOUBLE, voltage_charge DOUBLE, current_load DOUBLE, "
-        "voltage_load DOUBLE, time DOUBLE, ingested_at TIMESTAMP",
+    "Bronze_profile_samples_dedup": ("bronze", _RAW_PROFILE),
+    "Raw_profile_samples": ("raw", _RAW_PROFILE),
+    "Raw_impedance_samples": (
+        "raw",
+        "source_path STRING, line_no BIGINT, sense_current STRING, battery_current STRING, current_ratio STRING, "
+        "battery_impedance STRING, rectified_impedance STRING, ingested_at TIMESTAMP",
+    ),
+    "Raw_cell_samples": (
+        "raw",
+        "source_path STRING, row_no BIGINT, date_time TIMESTAMP, test_time_s DOUBLE, step_time_s DOUBLE, "
+        "step_index BIGINT, voltage_v DOUBLE, current_a DOUBLE, surface_temp_degc DOUBLE, manufacturer STRING, "
+        "ingested_at TIMESTAMP",
+    ),
+    "Battery_ageing": (
+        "gold",
+        "battery STRING, seq BIGINT, cycle_no INT, capacity_ah DOUBLE, delivered_ah DOUBLE, charged_ah DOUBLE, "
+        "efficiency DOUBLE, rest_s DOUBLE, rct_ohm DOUBLE, peak_temp DOUBLE",
     ),
     "Quarantine_profile_samples": (
         "quarantine",
         "source_path STRING, line_no BIGINT, ingested_at TIMESTAMP, reason STRING",
     ),
-    "Clean_profile_samples": (
-        "silver",
-        "source_path STRING, line_no BIGINT, voltage_measured DOUBLE, current_measured DOUBLE, "
-        "temperature_measured DOUBLE, current_charge DOUBLE, voltage_charge DOUBLE, current_load DOUBLE, "
-        "voltage_load DOUBLE, time DOUBLE, ingested_at TIMESTAMP",
-    ),
+    "Clean_profile_samples": ("silver", _RAW_PROFILE),
     "Quarantine_impedance_readings": (
         "quarantine",
         "source_path STRING, line_no BIGINT, column STRING, text STRING, occurrences BIGINT, recoverable BOOLEAN",

@@ -6,6 +6,8 @@
 ``impedance_samples`` rows of impedance CSVs, with their file path
 ``cell_samples``      first-sheet rows of the cell-test workbooks, with their path
 ``cell_specs``        nominal figures of each cell chemistry
+``run_files``         newly delivered run files with their bytes
+``life_cycles``       cycle log of cells run towards end of life
 """
 
 from __future__ import annotations
@@ -52,6 +54,12 @@ class LabSource:
     def cell_specs(self) -> DataFrame:
         return self.table("cell_specs")
 
+    def run_files(self) -> DataFrame:
+        return self.table("run_files")
+
+    def life_cycles(self) -> DataFrame:
+        return self.table("life_cycles")
+
 
 class TreeSource:
     """The same raw tables read straight from a source tree of CSV and XLSX files.
