@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Badge colours, coolest first: up to 9 °C (after rounding), up to 15 °C,
-# up to 80 °C, and hotter.
-BAND_COLOURS = ("FFFB10", "FFB710", "FF4A10", "10C5FF")
-
 # Signed number in a folder label: a minus counts only as the first character.
 SIGNED_LABEL_PATTERN = r"(?:^-)?\d+(?:\.\d+)?"
 
@@ -37,14 +33,13 @@ def temperature_band(t: Column | str) -> Column:
     the other two test the raw value; NaN counts as hottest.
     """
     t = _col(t)
-    hottest, cool, warm, hot = BAND_COLOURS[3], BAND_COLOURS[0], BAND_COLOURS[1], BAND_COLOURS[2]
     return (
         F.when(t.isNull() | (~F.isnan(t) & (t <= 0)), None)
-        .when(F.isnan(t), hottest)
-        .when(F.bround(t, 0).between(0, 9), cool)
-        .when(t.between(9, 15), warm)
-        .when(t.between(15, 80), hot)
-        .otherwise(hottest)
+        .when(F.isnan(t), "10C5FF")
+        .when(F.bround(t, 0).between(0, 9), "FFFB10")
+        .when(t.between(9, 15), "FFB710")
+        .when(t.between(15, 80), "FF4A10")
+        .otherwise("10C5FF")
     )
 
 

@@ -92,6 +92,14 @@ def gold_discharge_cycles(silver_discharge: DataFrame) -> DataFrame:
     return _profile_cycles(silver_discharge, "discharge", DISCHARGE_GOLD_ORDER)
 
 
+def peak_temperatures(rows: DataFrame) -> DataFrame:
+    """CycleNumber, Profile, highest temperature and ambient of each run, from readings with their run's columns."""
+    return rows.groupBy(F.col("Idx").cast("int").alias("CycleNumber"), "Profile").agg(
+        F.max("temperature_measured").alias("CycleTemperatue_Max"),
+        F.min("AmbientTemperature").alias("CycleAmbientTemperature"),
+    )
+
+
 def gold_cell_cycles(silver_cells: DataFrame) -> DataFrame:
     """One row per (chemistry, Idx) of the cell tests; colliding runs are pooled.
 

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcycles.operators.sizing import materialize
-
 
 def with_previous(
     df: DataFrame,
@@ -27,11 +25,10 @@ def with_previous(
 
     ``order_cols`` must give a total order within a sequence and ``block``
     must never decrease along that order.  The first row of each sequence
-    gets NULLs.  The input is read by two branches (rows and block edges), so
-    it is checkpointed once when the session has a checkpoint folder; pass a
-    narrow projection.
+    gets NULLs.  Rows and block edges are two branches over the input; where it
+    comes from a shuffle, both read the same one.
     """
-    blocked = materialize(df.withColumn("_blk", block))
+    blocked = df.withColumn("_blk", block)
     in_block = Window.partitionBy(*part_cols, "_blk").orderBy(*order_cols)
     fields = list(dict.fromkeys([*order_cols, *carry_cols]))
     rows = blocked.withColumn("_rn", F.row_number().over(in_block))

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcycles.operators import changes, dashboards, gold
+from cellcycles.operators.bronze import bronze_profile_samples
 from cellcycles.plans.pipeline import Pipeline
 from cellcycles.plans.reference_views import stages
 
 # Earlier load of ``table_change_rows``: rows ingested before this instant (UTC).
-DEFAULT_CHANGE_CUTOFF = "2022-07-01 00:00:00"
+DEFAULT_CHANGE_CUTOFF = "2021-01-15 00:00:00"
 
 
 def dashboard_cycle_temperature(spark: SparkSession, root: str) -> DataFrame:
     """First 400 charge cycles that peak above 0 °C, with a coloured temperature badge."""
-    return dashboards.dashboard_cycle_temperature(Pipeline(spark, root).gold_charge())
+    return dashboards.dashboard_cycle_temperature(Pipeline(spark, root).peak_temperatures("charge"))
 
 
 def dashboard_profile_cycles(spark: SparkSession, root: str) -> DataFrame:
@@ -27,22 +28,23 @@ def dashboard_profile_cycles(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_cell_cycles(spark: SparkSession, root: str) -> DataFrame:
     """NMC cell-test cycles: id, median current, voltage and temperature, duration, chemistry."""
-    return dashboards.dashboard_cell_cycles(Pipeline(spark, root).gold_cells())
+    return dashboards.dashboard_cell_cycles(Pipeline(spark, root).gold_cells("NMC"))
 
 
 def distinct_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Distinct cycle numbers of the NMC cell-test summaries."""
-    return dashboards.distinct_cycles(Pipeline(spark, root).gold_cells())
+    runs = Pipeline(spark, root).bronze_cells()
+    return dashboards.distinct_cycles(runs.selectExpr("Idx CycleNumber", "Chemistry Manufacture"))
 
 
 def temperature_band_counts(spark: SparkSession, root: str) -> DataFrame:
     """Charge cycles per colour band of the temperature badge."""
-    return dashboards.temperature_band_counts(Pipeline(spark, root).gold_charge())
+    return dashboards.temperature_band_counts(Pipeline(spark, root).peak_temperatures("charge"))
 
 
 def hottest_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Top 20 charge and discharge cycles by peak temperature."""
-    return dashboards.hottest_cycles(Pipeline(spark, root).gold_profiles())
+    return dashboards.hottest_cycles(Pipeline(spark, root).peak_temperatures("charge", "discharge"))
 
 
 def ambient_profile_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +64,7 @@ def cycle_count_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def dense_cycle_renumber(spark: SparkSession, root: str) -> DataFrame:
     """Charge summaries renumbered 1..n without gaps."""
-    return dashboards.dense_cycle_renumber(Pipeline(spark, root).gold_charge())
+    return dashboards.dense_cycle_renumber(Pipeline(spark, root).peak_temperatures("charge"))
 
 
 def utc_instant(text: str):
@@ -74,15 +76,13 @@ def utc_instant(text: str):
 def table_change_rows(spark: SparkSession, root: str, cutoff: str = DEFAULT_CHANGE_CUTOFF) -> DataFrame:
     """Charge cycle summaries inserted, deleted or updated since the load before ``cutoff``."""
     pipe = Pipeline(spark, root)
-    bronze = pipe.bronze_profile("charge")
     samples = pipe.source.profile_samples()
-    early = samples.where(F.col("ingested_at") < utc_instant(cutoff))
-    from cellcycles.operators.bronze import bronze_profile_samples
 
-    old = gold.gold_charge_cycles(bronze_profile_samples(early, pipe.runs, "charge", pipe.runs_small))
-    new = gold.gold_charge_cycles(bronze)
-    return changes.table_change_rows(old, new, "CycleNumber")
+    def summaries(rows: DataFrame) -> DataFrame:
+        return gold.gold_charge_cycles(bronze_profile_samples(rows, pipe.runs, "charge"))
 
+    early = samples.where(F.col("ingested_at") < utc_instant(cutoff))
+    return changes.table_change_rows(summaries(early), summaries(samples), "CycleNumber")
 
 
 # --- reference SQL (DuckDB, raw tables as views) ---------------------------

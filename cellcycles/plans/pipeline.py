@@ -76,8 +76,10 @@ class Pipeline:
     def gold_discharge(self) -> DataFrame:
         return gold.gold_discharge_cycles(self.bronze_profile("discharge"))
 
-    def gold_cells(self) -> DataFrame:
-        return gold.gold_cell_cycles(self.silver_cells())
+    def gold_cells(self, *chemistries: str) -> DataFrame:
+        """Cell-test summaries, of all chemistries or of the given ones."""
+        cells = self.silver_cells()
+        return gold.gold_cell_cycles(cells.where(F.col("Chemistry").isin(*chemistries)) if chemistries else cells)
 
     def gold_impedance(self) -> DataFrame:
         return gold.gold_impedance_cycles(self.silver_impedance())
@@ -98,6 +100,11 @@ class Pipeline:
         ]
         return self.gold_charge().select(*cols).unionByName(self.gold_discharge().select(*cols))
 
+    def peak_temperatures(self, *profiles: str) -> DataFrame:
+        """The columns on peak temperature of the summaries, without the work for all others."""
+        rows = self.source.profile_samples().select("source_path", "temperature_measured")
+        return gold.peak_temperatures(rows.join(self.run_dim(*profiles), "source_path"))
+
     # --- deduplicated readings ------------------------------------------
     def dedup_samples(self) -> DataFrame:
         return dedup_samples(self.source.profile_samples())

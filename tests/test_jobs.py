@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cellcycles.operators import gold
 from cellcycles.operators.approximate import sample_rows
+from cellcycles.operators.changes import table_change_rows
 from cellcycles.operators.dashboards import dashboard_cycle_temperature
-from cellcycles.plans import approximate, listing, tables
+from cellcycles.plans import approximate, dashboards, listing, tables
 from cellcycles.plans.pipeline import Pipeline
 from cellcycles.plans.store import Store
 from tests.conftest import data_dir
@@ -228,3 +229,23 @@ def test_files_per_day_estimate(spark):
     }
     for r in out:
         assert abs(r.files_approx - exact[r.day]) <= max(2, 0.05 * exact[r.day])
+
+
+def test_changes_since_an_earlier_load(spark, tmp_path):
+    """A run without earlier rows is inserted, one with later rows may be updated, and files and metadata are the same for both."""
+    folder = tree(spark, tmp_path, ["charge"] * 4, files=4)
+    early, late = datetime(2021, 1, 10), datetime(2021, 1, 20)
+    names = "source_path string, line_no bigint, voltage_measured double, current_measured double, temperature_measured double, current_charge double, voltage_charge double, current_load double, voltage_load double, time double, ingested_at timestamp"
+    rows = [(f"profiles/data/{f:05d}.csv", n, v, 1.0, 20.0, 1.0, 4.0, None, None, float(n), at) for f, n, v, at in [
+        (0, 1, 4.0, early), (0, 2, float("nan"), early), (1, 1, 4.0, late), (2, 1, 4.0, early), (2, 2, 4.1, late),
+        (3, 1, 4.0, early), (3, 1, 4.0, late),  # delivered again: the sum of currents changes
+    ]]
+    write_tables(spark, folder, profile_samples=(rows, names))
+    found = {r.CycleNumber: r.change for r in dashboards.table_change_rows(spark, folder).collect()}
+    assert found == {1: "insert", 2: "update", 3: "update"}
+    assert dashboards.table_change_rows(spark, folder, "2021-02-01 00:00:00").count() == 0
+
+
+def test_deleted_keys_are_changes(spark):
+    old, new = (spark.createDataFrame(rows, "k int, x double") for rows in ([(1, 1.0), (2, None), (3, 2.0)], [(2, None), (3, 2.0 + 1e-12)]))
+    assert [tuple(r) for r in table_change_rows(old, new, "k").collect()] == [(1, "delete")]
