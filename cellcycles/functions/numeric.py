@@ -20,3 +20,9 @@ def nan_to_null(c: Column | str) -> Column:
     """The reading with NaN turned into NULL, so aggregates skip it."""
     c = _col(c)
     return F.when(~F.isnan(c), c)
+
+
+def finite(c: Column | str) -> Column:
+    """The reading with NaN and infinities turned into NULL."""
+    c = _col(c)
+    return F.when(~F.isnan(c) & (F.abs(c) < float("inf")), c)

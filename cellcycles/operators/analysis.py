@@ -32,11 +32,10 @@ def _trapezoid(dt, a, b):
     return dt * (-(a + b) / 2) / 3600
 
 
-def discharge_capacity(rows: DataFrame, capacities: DataFrame) -> DataFrame:
-    """Charge (Ah) and energy (Wh) of each discharge file by the trapezoid rule.
+def _walked(rows: DataFrame) -> DataFrame:
+    """Readings with time ``t``, current ``i``, voltage ``v`` and power ``p``, and those of the reading before in time.
 
-    ``rows``: deduplicated discharge readings with Idx and seq of their run.
-    ``capacities``: seq with capacity_ah, the label of the metadata line.
+    ``rows``: deduplicated readings with Idx and seq of their run; readings without one of the values are left out.
     """
     kept = rows.where(valid_number("time") & valid_number("current_measured") & valid_number("voltage_measured"))
     kept = kept.select(
@@ -44,45 +43,81 @@ def discharge_capacity(rows: DataFrame, capacities: DataFrame) -> DataFrame:
         "Idx",
         "seq",
         "line_no",
-        "time",
+        F.col("time").alias("t"),
         F.col("current_measured").alias("i"),
         F.col("voltage_measured").alias("v"),
     ).withColumn("p", F.col("i") * F.col("v"))
-    walked = with_previous(
-        kept,
-        ["source_path"],
-        ["time", "line_no"],
-        ["time", "i", "p"],
-        block=F.floor(F.col("time") / TIME_BLOCK_S),
+    return with_previous(
+        kept, ["source_path"], ["t", "line_no"], ["t", "i", "v", "p"], block=F.floor(F.col("t") / TIME_BLOCK_S)
     )
-    dt = F.col("time") - F.col("prev_time")
-    per_file = walked.groupBy("source_path", "Idx", "seq").agg(
+
+
+def _pair_charge():
+    """Charge delivered since the reading before."""
+    return _trapezoid(F.col("t") - F.col("prev_t"), F.col("i"), F.col("prev_i"))
+
+
+def delivered_charge(rows: DataFrame) -> DataFrame:
+    """Readings, charge (Ah) and energy (Wh) delivered per file by the trapezoid rule; negative while charging."""
+    energy = _trapezoid(F.col("t") - F.col("prev_t"), F.col("p"), F.col("prev_p"))
+    return _walked(rows).groupBy("source_path", "Idx", "seq").agg(
         F.count(F.lit(1)).alias("samples"),
-        F.coalesce(F.sum(_trapezoid(dt, F.col("i"), F.col("prev_i"))), F.lit(0.0)).alias("capacity_ah"),
-        F.coalesce(F.sum(_trapezoid(dt, F.col("p"), F.col("prev_p"))), F.lit(0.0)).alias("energy_wh"),
+        F.coalesce(F.sum(_pair_charge()), F.lit(0.0)).alias("capacity_ah"),
+        F.coalesce(F.sum(energy), F.lit(0.0)).alias("energy_wh"),
     )
-    return per_file.join(capacities.select("seq", F.col("capacity_ah").alias("label_ah")), "seq", "left").select(
+
+
+def discharge_capacity(rows: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Charge and energy of each discharge file, with the label of its metadata line.
+
+    ``capacities``: seq with capacity_ah, the label.
+    """
+    labels = capacities.select("seq", F.col("capacity_ah").alias("label_ah"))
+    return delivered_charge(rows).join(labels, "seq", "left").select(
         F.col("source_path").alias("path"), "Idx", "samples", "capacity_ah", "energy_wh", "label_ah"
     )
 
 
-def cell_discharge_capacity(samples: DataFrame, workbooks: DataFrame, specs: DataFrame) -> DataFrame:
-    """Charge delivered by each workbook, against its chemistry's nominal capacity.
+def incremental_capacity(rows: DataFrame, steps_per_volt: int = 20) -> DataFrame:
+    """Charge delivered per voltage step of each file; its peaks move and shrink as a battery ages.
 
-    ``samples``: raw cell rows of indexed workbooks; exact repeats collapse.
-    ``workbooks``: path and chemistry of each indexed workbook.
+    The charge between two readings counts for the step of the earlier one.
     """
+    step = F.floor(F.col("prev_v") * steps_per_volt).alias("step")
+    curve = _walked(rows).where(F.col("prev_t").isNotNull()).groupBy("source_path", "Idx", step).agg(
+        F.sum(_pair_charge()).alias("charge_ah")
+    )
+    per_volt = (F.col("charge_ah") / (1 / steps_per_volt)).alias("ah_per_v")
+    return curve.select(F.col("source_path").alias("path"), "Idx", "step", "charge_ah", per_volt)
+
+
+def _cell_rows(samples: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Rows of indexed workbooks with time and current, exact repeats once, with the workbook's chemistry."""
     rows = samples.where(valid_number("test_time_s") & valid_number("current_a"))
-    rows = rows.join(workbooks.select(F.col("path").alias("source_path"), "chemistry"), "source_path").distinct()
+    return rows.join(workbooks.select(F.col("path").alias("source_path"), "chemistry"), "source_path").distinct()
+
+
+def _walked_cells(rows: DataFrame, carried: str) -> DataFrame:
+    """Rows with ``test_time_s`` and ``carried`` of the row before in time."""
     # Remaining columns break ties of (time, row) so the walk order is total.
     tiebreak = ["ingested_at", "current_a", "voltage_v", "step_index", "step_time_s", "surface_temp_degc", "date_time", "manufacturer"]
-    walked = with_previous(
+    return with_previous(
         rows,
         ["source_path"],
         ["test_time_s", "row_no", *tiebreak],
-        ["test_time_s", "current_a"],
+        ["test_time_s", carried],
         block=F.floor(F.col("test_time_s") / TIME_BLOCK_S),
     )
+
+
+def cell_discharge_capacity(samples: DataFrame, workbooks: DataFrame, specs: DataFrame) -> DataFrame:
+    """Charge delivered by each workbook, against its chemistry's nominal capacity.
+
+    ``samples``: raw cell rows of indexed workbooks; exact repeats collapse.
+    ``workbooks``: path and chemistry of each indexed workbook.
+    """
+    rows = _cell_rows(samples, workbooks)
+    walked = _walked_cells(rows, "current_a")
     dt = F.col("test_time_s") - F.col("prev_test_time_s")
     per_file = walked.groupBy("source_path", "chemistry").agg(
         F.coalesce(F.sum(_trapezoid(dt, F.col("current_a"), F.col("prev_current_a"))), F.lit(0.0)).alias("capacity_ah")
@@ -104,6 +139,41 @@ def cell_discharge_capacity(samples: DataFrame, workbooks: DataFrame, specs: Dat
     )
 
 
+def rate_temperature_performance(
+    samples: DataFrame, workbooks: DataFrame, specs: DataFrame, reference_temperature: int = 25
+) -> DataFrame:
+    """Capacity and specific energy per chemistry, chamber temperature and discharge rate, rounded to halves.
+
+    ``workbooks``: path, chemistry and ``temperature`` of each indexed workbook.  ``retention`` is the capacity against that at
+    the reference temperature with the same chemistry and rate; NULL where that is missing or 0.
+    """
+    measured = _cell_rows(samples, workbooks).where(valid_number("voltage_v"))
+    walked = _walked_cells(measured.withColumn("power", F.col("current_a") * F.col("voltage_v")), "power")
+    dt = F.col("test_time_s") - F.col("prev_test_time_s")
+    energy = walked.groupBy(F.col("source_path").alias("path")).agg(
+        F.sum(_trapezoid(dt, F.col("power"), F.col("prev_power"))).alias("energy_wh")
+    )
+    runs = cell_discharge_capacity(samples, workbooks, specs).where(F.col("c_rate").isNotNull())
+    runs = runs.join(workbooks.select("path", "temperature"), "path").join(energy, "path", "left")
+    rate = (F.floor(F.col("c_rate") * 2 + 0.5) / 2).alias("rate")
+    found = runs.groupBy("chemistry", "temperature", rate).agg(
+        F.count(F.lit(1)).alias("workbooks"),
+        F.avg("capacity_ratio").alias("capacity_ratio"),
+        F.avg(F.coalesce("energy_wh", F.lit(0.0))).alias("energy_wh"),
+    )
+    same = Window.partitionBy("chemistry", "rate")
+    reference = F.max(F.when(F.col("temperature") == reference_temperature, F.col("capacity_ratio"))).over(same)
+    return found.join(F.broadcast(specs.select("chemistry", "cell_weight_kg")), "chemistry").select(
+        "chemistry",
+        "temperature",
+        "rate",
+        "workbooks",
+        "capacity_ratio",
+        (F.col("energy_wh") / F.col("cell_weight_kg")).alias("energy_wh_kg"),
+        F.try_divide("capacity_ratio", reference).alias("retention"),
+    )
+
+
 def temperature_rise(rows: DataFrame) -> DataFrame:
     """Heating of each run above its first reading and above the chamber."""
     kept = rows.where(valid_number("time") & valid_number("temperature_measured"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcycles.functions.complex import complex_parts_strict, magnitude, phase
+from cellcycles.functions.numeric import finite
 from cellcycles.functions.temperature import temperature_digits
 from cellcycles.operators.bronze import IMPEDANCE_COLUMNS
 
@@ -24,6 +25,8 @@ SILVER_PROFILE_ORDER = [
     "FileName",
     "AmbientTemperature",
 ]
+#: Readings whose values that aren't numbers become NULL.
+CLEANED_READINGS = ("VoltageMeasured", "CurrentMeasured", "TemperatureMeasured", "CurrentCharge", "VoltageCharge", "Duration")
 COMPLEX_COLUMNS = list(IMPEDANCE_COLUMNS.values())
 PART_SUFFIXES = ("Real", "Imag", "Magnitude", "Phase")
 
@@ -58,3 +61,11 @@ def silver_impedance(bronze: DataFrame) -> DataFrame:
 def silver_cell_samples(bronze: DataFrame) -> DataFrame:
     """Bronze cell rows with the temperature folder label read as its digits."""
     return bronze.withColumn("Temperature", temperature_digits("Temperature"))
+
+
+def clean_numeric_columns(silver: DataFrame) -> DataFrame:
+    """Silver charge and discharge rows with NaN and infinite readings as NULL.
+
+    The load readings stay as they are, and so do numbers that can't be right; doing it twice changes nothing more.
+    """
+    return silver.withColumns({c: finite(c) for c in CLEANED_READINGS})

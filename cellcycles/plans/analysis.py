@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcycles.functions.temperature import temperature_signed
 from cellcycles.operators import analysis
 from cellcycles.plans.pipeline import Pipeline
 from cellcycles.plans.cleaning import CAPACITY_TEXT_CTE
@@ -33,6 +34,18 @@ def cell_discharge_capacity(spark: SparkSession, root: str) -> DataFrame:
     return analysis.cell_discharge_capacity(pipe.source.cell_samples(), workbooks, pipe.source.cell_specs())
 
 
+def rate_temperature_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Capacity and specific energy of each chemistry by discharge rate and chamber temperature, against 25 °C."""
+    pipe = Pipeline(spark, root)
+    workbooks = pipe.cell_index.select("path", "chemistry", temperature_signed("temperature_label").alias("temperature"))
+    return analysis.rate_temperature_performance(pipe.source.cell_samples(), workbooks, pipe.source.cell_specs())
+
+
+def incremental_capacity_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Charge delivered per 50 mV of each discharge run, the curve whose peaks show how a battery ages."""
+    return analysis.incremental_capacity(Pipeline(spark, root).deduped_profile_rows("discharge"))
+
+
 def temperature_rise(spark: SparkSession, root: str) -> DataFrame:
     """Heating of each charge or discharge run above its start and above the chamber."""
     return analysis.temperature_rise(Pipeline(spark, root).deduped_profile_rows("charge", "discharge"))
@@ -135,6 +148,44 @@ SELECT w.source_path AS path, w.chemistry,
 FROM w LEFT JOIN cell_specs s ON s.chemistry = w.chemistry
 GROUP BY w.source_path, w.chemistry"""
 
+RATE_TEMPERATURE_PERFORMANCE_SQL = with_ctes(CELL_INDEX) + f""",
+runs AS ({CELL_DISCHARGE_CAPACITY_SQL}),
+k AS (
+  SELECT DISTINCT * FROM cell_samples WHERE test_time_s IS NOT NULL AND NOT isnan(test_time_s) AND current_a IS NOT NULL
+    AND NOT isnan(current_a) AND voltage_v IS NOT NULL AND NOT isnan(voltage_v)
+),
+e AS (
+  SELECT source_path, test_time_s - lag(test_time_s) OVER o AS dt,
+    current_a * voltage_v + lag(current_a * voltage_v) OVER o AS power
+  FROM k WINDOW o AS (PARTITION BY source_path ORDER BY test_time_s, row_no, ingested_at, current_a, voltage_v)
+),
+energy AS (SELECT source_path AS path, sum(-dt * power / 2 / 3600) AS wh FROM e GROUP BY 1),
+t AS (
+  SELECT chemistry, floor(c_rate * 2 + 0.5) / 2 AS rate, count(*) AS workbooks, avg(capacity_ratio) AS capacity_ratio,
+    CAST(round_even(TRY_CAST(nullif(regexp_extract(label, '(^-)?[0-9]+([.][0-9]+)?'), '') AS DOUBLE), 0) AS INTEGER) AS temperature,
+    avg(coalesce(wh, 0)) AS wh
+  FROM runs JOIN (SELECT path, label FROM cidx) USING (path) LEFT JOIN energy USING (path) WHERE c_rate IS NOT NULL
+  GROUP BY ALL
+)
+SELECT t.chemistry, t.temperature, t.rate, t.workbooks, t.capacity_ratio, t.wh / s.cell_weight_kg AS energy_wh_kg,
+  t.capacity_ratio / nullif(r.capacity_ratio, 0) AS retention
+FROM t JOIN cell_specs s USING (chemistry)
+LEFT JOIN t r ON r.chemistry = t.chemistry AND r.rate = t.rate AND r.temperature = 25"""
+
+INCREMENTAL_CAPACITY_CURVE_SQL = _RUNS_DEDUP + r"""
+, k AS (
+  SELECT * FROM rows WHERE profile = 'discharge' AND time IS NOT NULL AND NOT isnan(time) AND current_measured IS NOT NULL
+    AND NOT isnan(current_measured) AND voltage_measured IS NOT NULL AND NOT isnan(voltage_measured)
+),
+w AS (
+  SELECT source_path, Idx, voltage_measured AS v, current_measured + lead(current_measured) OVER o AS i,
+    lead(time) OVER o - time AS dt
+  FROM k WINDOW o AS (PARTITION BY source_path ORDER BY time, line_no)
+)
+SELECT source_path AS path, Idx, floor(20 * v)::BIGINT AS step, sum(-dt * i / 2 / 3600) AS charge_ah,
+  sum(-dt * i / 2 / 3600) / 0.05 AS ah_per_v
+FROM w WHERE dt IS NOT NULL GROUP BY ALL"""
+
 TEMPERATURE_RISE_SQL = _RUNS_DEDUP + r"""
 , k AS (
   SELECT * FROM rows WHERE profile IN ('charge', 'discharge') AND time IS NOT NULL AND NOT isnan(time)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cellcycles.functions.text import normalize_whitespace as _normalize
 from cellcycles.functions.text import null_missing_tokens as _null_tokens
-from cellcycles.operators import quality
+from cellcycles.operators import quality, silver
 from cellcycles.plans.pipeline import Pipeline
-from cellcycles.plans.reference_views import lenient_imag, lenient_real, strict_parts
+from cellcycles.plans.reference_views import lenient_imag, lenient_real, stages, strict_parts
 from cellcycles.plans.store import Store
 from cellcycles.sources.metadata import capacity_values
 
@@ -42,6 +42,11 @@ def impedance_parse_failures(spark: SparkSession, root: str, store: Store | None
     return (store or Store(spark)).overwrite("Quarantine_impedance_readings", found)
 
 
+def clean_numeric_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Silver charge and discharge readings with NaN and infinite values as NULL."""
+    return silver.clean_numeric_columns(Pipeline(spark, root).silver_profiles())
+
+
 # --- reference SQL (DuckDB, raw tables as views) ---------------------------
 
 NORMALIZE_WHITESPACE_SQL = r"""
@@ -88,3 +93,13 @@ parsed AS (SELECT *, {strict_parts('text', 'x')} FROM readings)
 SELECT source_path, line_no, "column", text, count(*) AS occurrences,
        {lenient_real('text')} IS NOT NULL AS recoverable
 FROM parsed WHERE x_Real IS NULL GROUP BY source_path, line_no, "column", text"""
+
+CLEAN_NUMERIC_COLUMNS_SQL = stages() + """
+SELECT * REPLACE (
+  CASE WHEN isfinite(VoltageMeasured) THEN VoltageMeasured END AS VoltageMeasured,
+  CASE WHEN isfinite(CurrentMeasured) THEN CurrentMeasured END AS CurrentMeasured,
+  CASE WHEN isfinite(TemperatureMeasured) THEN TemperatureMeasured END AS TemperatureMeasured,
+  CASE WHEN isfinite(CurrentCharge) THEN CurrentCharge END AS CurrentCharge,
+  CASE WHEN isfinite(VoltageCharge) THEN VoltageCharge END AS VoltageCharge,
+  CASE WHEN isfinite(Duration) THEN Duration END AS Duration)
+FROM (SELECT * FROM bcharge UNION ALL BY NAME SELECT * FROM bdischarge)"""

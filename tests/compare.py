@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-RAW = ("source_files", "run_metadata", "profile_samples", "impedance_samples", "cell_samples", "cell_specs")
+RAW = ("source_files", "run_metadata", "profile_samples", "impedance_samples", "cell_samples", "cell_specs", "life_cycles")
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
