@@ -91,6 +91,20 @@ def incremental_capacity(rows: DataFrame, steps_per_volt: int = 20) -> DataFrame
     return curve.select(F.col("source_path").alias("path"), "Idx", "step", "charge_ah", per_volt)
 
 
+def charge_by_time(rows: DataFrame, step_s: float) -> DataFrame:
+    """Charge delivered per ``step_s`` seconds of each file, with the last voltage and current of each step.
+
+    The charge between two readings counts for the step of the later one.
+    """
+    step = F.floor(F.col("t") / step_s).alias("step")
+    last = F.max(F.struct("t", "line_no", "v", "i"))
+    return _walked(rows).groupBy(F.col("source_path").alias("path"), "Idx", step).agg(
+        F.coalesce(F.sum(_pair_charge()), F.lit(0.0)).alias("charge_ah"),
+        last.getField("v").alias("voltage"),
+        last.getField("i").alias("current"),
+    )
+
+
 def _cell_rows(samples: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Rows of indexed workbooks with time and current, exact repeats once, with the workbook's chemistry."""
     rows = samples.where(valid_number("test_time_s") & valid_number("current_a"))
