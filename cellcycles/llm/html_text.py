@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.1
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)"""
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)"""
     r"""(?P<attributes>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""",
     re.DOTALL,
 )
@@ -55,67 +55,110 @@ _FLOW = {
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+class _Beside(NamedTuple):
+    """An open element that stands beside the article by its tag or names, or an article within one."""
+
+    #: The next one further up; the page itself is the first in the list.
+    above: int
+    #: Whether it stands beside the article for certain.
+    certain: bool
+    #: An article may lie in any element; those above it then count by the text that they hold.
+    article: bool = False
+
+
 class _Element(NamedTuple):
     """An open element."""
 
     tag: str
-    #: Elements from here up that stand beside the article by their tag or names, and whether they do so for certain.
-    beside: tuple[tuple[int, bool], ...] = ()
+    #: Numbers of its path and of the innermost element beside the article.
+    path: int = 0
+    beside: int = 0
     #: The element whose text this one is part of, and its tag.
     home: tuple[int, str] = (0, "")
 
 
 class _Block(NamedTuple):
-    path: tuple[str, ...]
+    path: int
     text: str
     linked: int
     """Characters within links."""
-    beside: tuple[tuple[int, bool], ...]
+    beside: int
     home: tuple[int, str]
 
 
+class _Paths:
+    """The tag paths of a page by number; a path comes after the one above it."""
+
+    def __init__(self) -> None:
+        self.above, self.tags = [0], [""]
+        self.known: dict[tuple[int, str], int] = {}
+
+    def below(self, path: int, tag: str) -> int:
+        number = self.known.setdefault((path, tag), len(self.tags))
+        if number == len(self.tags):
+            self.above.append(path)
+            self.tags.append(tag)
+        return number
+
+
 def _named_beside(attributes: str) -> set[str]:
     """Words in an element's names that say that it stands beside the article."""
     return {w for x in _NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(x).lower())} & _BESIDE_NAMES
 
 
-def _opened(tag: str, attributes: str, above: _Element, place: int) -> _Element:
+def _opened(tag: str, attributes: str, above: _Element, place: int, path: int, besides: list[_Beside]) -> _Element:
     """The element that opens at ``place`` in the page."""
     if tag in _ARTICLE:
-        # An article may lie in any element, which then counts by the text that it holds.
-        return _Element(tag, tuple((x, False) for x, _ in above.beside), (place, tag))
+        besides.append(_Beside(above.beside, False, article=True))
+        return _Element(tag, path, len(besides) - 1, (place, tag))
     within = above.home[1] in _ARTICLE
     home = above.home if within or tag in _FLOW else (place, tag)
     own = {"header"} if within else set()  # the article's own
     certain = tag in _BESIDE - own and tag != "form"
     named = attributes and tag not in ("html", "body") and _named_beside(attributes) - own
     if certain or tag == "form" or named:
-        return _Element(tag, (*above.beside, (place, certain)), home)
-    return _Element(tag, above.beside, home)
+        besides.append(_Beside(above.beside, certain))
+        return _Element(tag, path, len(besides) - 1, home)
+    return _Element(tag, path, above.beside, home)
 
 
-def _without_beside(blocks: list[_Block], any_article: bool) -> list[_Block]:
+def _without_beside(blocks: list[_Block], besides: list[_Beside], any_article: bool) -> list[_Block]:
     """The blocks that don't stand beside the article.
 
     An element that seems to stand beside it but holds most of the page's text is a wrapper.  Text of articles alone
     counts if the page has any (``any_article``), and blocks count by the square of their length, so many short lines don't outweigh an
     article.
     """
-    if all(certain for block in blocks for _, certain in block.beside):
-        return [block for block in blocks if not block.beside]
-    held, total = defaultdict(int), 0
+    surely = [False]
+    for one in besides[1:]:
+        surely.append(not one.article and (one.certain or surely[one.above]))
+    held, total = [0] * len(besides), 0
     for block in blocks:
-        if (not any_article or block.home[1] in _ARTICLE) and not any(certain for _, certain in block.beside):
+        if (not any_article or block.home[1] in _ARTICLE) and not surely[block.beside]:
             weight = max(0, len(block.text) - block.linked) ** 2
             total += weight
-            for place, _ in block.beside:
-                held[place] += weight
-    return [b for b in blocks if all(not certain and 2 * held[place] > total for place, certain in b.beside)]
-
-
-def _blocks(html: str) -> list[_Block]:
-    """The blocks of text of a page, without those beside the article."""
-    blocks, stack = [], [_Element("")]
+            held[block.beside] += weight
+    for k in range(len(besides) - 1, 0, -1):
+        held[besides[k].above] += held[k]
+    # Whether all elements from one up are wrappers, and whether they are if those for certain can be, too.
+    wrappers, possible = [True], [True]
+    for one, weight in zip(besides[1:], held[1:]):
+        possible.append(possible[one.above] and (one.article or 2 * weight > total))
+        wrappers.append(possible[-1] if one.article else wrappers[one.above] and possible[-1] and not one.certain)
+    return [block for block in blocks if wrappers[block.beside]]
+
+
+def _after_end_tag(html: str, tag: str, at: int) -> int:
+    """The place behind the next end tag of ``tag``, or the end of the page."""
+    found = re.compile(rf"</{re.escape(tag)}\b", re.IGNORECASE).search(html, at)
+    return html.find(">", found.end()) + 1 or len(html) if found else len(html)
+
+
+def _blocks(html: str) -> tuple[list[_Block], _Paths]:
+    """The blocks of text of a page, without those beside the article, and their paths."""
+    blocks, stack, paths, besides = [], [_Element("")], _Paths(), [_Beside(0, False)]
+    # Where the open elements of each tag are in the stack.
+    places: dict[str, list[int]] = defaultdict(list)
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
     any_article = False
@@ -124,7 +167,7 @@ def _blocks(html: str) -> list[_Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            blocks.append(_Block(tuple(x.tag for x in stack), text, linked, stack[-1].beside, stack[-1].home))
+            blocks.append(_Block(stack[-1].path, text, linked, stack[-1].beside, stack[-1].home))
         pieces.clear()
         linked = 0
 
@@ -133,12 +176,15 @@ def _blocks(html: str) -> list[_Block]:
         pieces.append(html[at:end])
         linked += (end - at) * in_link
 
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            places[stack.pop().tag].pop()
+
     while found := _MARKUP.search(html, at):
         text_until(found.start())
         at, tag = found.end(), (found["tag"] or "").lower()
         if tag in _RAW and not found["end"]:
-            close = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
-            at = close.end() if close else len(html)
+            at = _after_end_tag(html, tag, at)
         elif tag in _INLINE:
             if tag == "a":
                 in_link = not found["end"]
@@ -146,40 +192,55 @@ def _blocks(html: str) -> list[_Block]:
                 pieces.append(" ")
         elif tag:
             end_block()
-            tags = [x.tag for x in stack]
             if found["end"]:
-                if tag in tags:
-                    del stack[len(tags) - 1 - tags[::-1].index(tag) :]
+                if places[tag]:
+                    close(places[tag][-1])
             else:
-                if tags[-1] == "p" or tags[-1] in _SIBLINGS.get(tag, ()):
-                    stack.pop()
+                if stack[-1].tag == "p" or stack[-1].tag in _SIBLINGS.get(tag, ()):
+                    close(len(stack) - 1)
                 any_article |= tag in _ARTICLE
                 if tag not in _VOID:
-                    stack.append(_opened(tag, found["attributes"], stack[-1], at))
+                    places[tag].append(len(stack))
+                    path = paths.below(stack[-1].path, tag)
+                    stack.append(_opened(tag, found["attributes"], stack[-1], at, path, besides))
             in_link = False
     text_until(len(html))
     end_block()
-    return _without_beside(blocks, any_article)
+    return _without_beside(blocks, besides, any_article), paths
+
+
+def _path_values(blocks: list[_Block], paths: _Paths) -> list[float]:
+    """The text and punctuation per block of each path, or of what is beside it if that is more.
+
+    Headings are short, so they are compared with all that stands below the same parent.
+    """
+    own, beside, below = ([[0, 0, 0] for _ in paths.tags] for _ in range(3))
+    for block in blocks:
+        marks = len(_PUNCTUATION.findall(block.text)) if block.linked < len(block.text) else 0
+        for k, value in enumerate((1, max(0, len(block.text) - block.linked), marks)):
+            own[block.path][k] += value
+    for path in range(len(own) - 1, 0, -1):
+        above = paths.above[path]
+        for k in range(3):
+            beside[above][k] += own[path][k]
+            below[above][k] += own[path][k] + below[path][k]
+
+    def ratio(total: list[int]) -> float:
+        n, chars, marks = total
+        return chars / n * (1 + marks / n) if n else 0.0
+
+    values = [ratio(own[0])]
+    for path in range(1, len(own)):
+        around = below if _HEADING.fullmatch(paths.tags[path]) else beside
+        values.append(max(ratio(own[path]), ratio(around[paths.above[path]])) if own[path][0] else 0.0)
+    return values
 
 
 def main_text(html: str) -> str:
     """The blocks of the article, in page order, with an empty line between them."""
-    blocks = _blocks(html)
-    totals: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked, *_ in blocks:
-        marks = len(_PUNCTUATION.findall(text)) if linked < len(text) else 0
-        above = [("below", path[:n]) for n in range(1, len(path))]
-        for key in (path, ("beside", path[:-1]), *above):
-            total = totals[key]
-            total[0] += 1
-            total[1] += max(0, len(text) - linked)
-            total[2] += marks
-    ratio = {key: chars / n * (1 + marks / n) for key, (n, chars, marks) in totals.items()}
-    fused = {
-        path: max(ratio[path], ratio["below" if _HEADING.fullmatch(path[-1]) else "beside", path[:-1]])
-        for path in {block.path for block in blocks if len(block.path) > 1}
-    } | {("",): ratio.get(("",), 0)}
-    least = THRESHOLD * max(fused.values(), default=0)
+    blocks, paths = _blocks(html)
+    fused = _path_values(blocks, paths)
+    least = THRESHOLD * max(fused)
     best: dict[tuple[int, str], float] = defaultdict(float)
     for block in blocks:
         best[block.home] = max(best[block.home], fused[block.path])
