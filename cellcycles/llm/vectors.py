@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by product quantization: inverted lists, short codes, and exact cosines at the end.
 
 Vectors of unit length are dealt to the lists of their nearest centroids; what is left of each is coded per subspace.  A
-vector is compared with every list that can hold a vector within reach, in long lists with the codes by table look-up.  The
-error of each code is known, so no pair within reach is lost, and only pairs that may link get an exact cosine.
+vector is compared with the codes in each list where near copies are likely, by table look-up.  The error of each code is known,
+so no pair within reach is lost there, and only pairs that may link get an exact cosine.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from cellcycles.llm.lineage import saved
 MIN_COSINE = 0.93
 #: Most vectors that centroids and codes are fitted on; all vectors are indexed and searched.
 TRAINING_ROWS = 20_000
-MAX_LISTS = 1024
+MAX_LISTS = 4096
+#: Standard deviations that a near copy may be off towards another list.
+SPREAD = 3.5
 SUBSPACES = 8
 CODES = 64
 #: Most vectors of a list that are compared at once; larger lists are dealt to blocks.
@@ -55,13 +57,18 @@ class Quantizer:
     lists: np.ndarray
     codes: list[np.ndarray]
     reach: float
+    #: Reach towards another list: near copies differ in many directions, so by little in any one of them.
+    margin: float
 
     @classmethod
     def fit(cls, x: np.ndarray, n_lists: int, reach: float) -> Quantizer:
         lists = _centroids(x, n_lists)
         rest = x - lists[_nearest(x, lists)]
         parts = np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)
-        return cls(lists, [_centroids(part, CODES) for part in parts], reach)
+        # The largest share of the variance in one direction tells how uneven the directions are.
+        variances = np.linalg.eigvalsh(np.cov(x.T)) if len(x) > 1 and x.shape[1] > 1 else np.ones(1)
+        uneven = np.sqrt(variances[-1] / max(variances.sum(), 1e-30))
+        return cls(lists, [_centroids(part, CODES) for part in parts], reach, reach * min(1.0, SPREAD * uneven))
 
     def split(self, rest: np.ndarray) -> list[np.ndarray]:
         return np.array_split(rest, len(self.codes), axis=1)
@@ -77,18 +84,17 @@ class Quantizer:
         """Which lists may hold neighbours of each row.
 
         A neighbour lies in another list only if it is beyond the plane half way between the two centroids, so a list is
-        left out only if that plane is out of reach.
+        left out if that plane is further away than ``margin``.
         """
         distances = _distances(x, self.lists)
         near = distances.argmin(1)
-        apart = np.sqrt(_distances(self.lists, self.lists))[near]
+        apart = np.sqrt(_distances(self.lists[near], self.lists))
         beyond = (distances - distances[np.arange(len(x)), near][:, None]) / np.maximum(2 * apart, 1e-9)
-        return beyond <= self.reach + 1e-6
+        return beyond <= self.margin + 1e-6
 
-    def candidates(self, queries: np.ndarray, members: np.ndarray, centroid: np.ndarray) -> np.ndarray:
-        """Pairs of a query and a member of the list of ``centroid`` that may lie within reach, by table look-up."""
-        codes, off = self.encode(members - centroid)
-        total = np.zeros((len(queries), len(members)), np.float32)
+    def candidates(self, queries: np.ndarray, centroid: np.ndarray, codes: np.ndarray, off: np.ndarray) -> np.ndarray:
+        """Pairs of a query and a coded member of the list of ``centroid`` that may lie within reach, by table look-up."""
+        total = np.zeros((len(queries), len(codes)), np.float32)
         for part, own, code in zip(self.split(queries - centroid), self.codes, codes.T):
             total += _distances(part, own).astype(np.float32)[:, code]
         return np.sqrt(total) <= (self.reach + off + 1e-4).astype(np.float32)
@@ -170,19 +176,29 @@ def near_vectors(
     reach = float(np.sqrt(2 - 2 * min_cosine))
     sent = vectors.sparkSession.sparkContext.broadcast(Quantizer.fit(known, n_lists, reach))
 
-    @F.arrow_udf("struct<own:int,shelf:int,probes:array<int>>")
+    @F.arrow_udf("struct<own:int,shelf:int,probes:array<int>,codes:array<int>,off:double>")
     def listed(batch: pa.Array) -> pa.Array:
-        shelf_of = np.arange(len(sent.value.lists)) * n_shelves // len(sent.value.lists)
+        quantizer = sent.value
+        shelf_of = np.arange(len(quantizer.lists)) * n_shelves // len(quantizer.lists)
         own, probes = np.zeros(len(batch), np.int32), [[0]] * len(batch)
-        usual_length = np.flatnonzero(np.asarray(batch.value_lengths()) == sent.value.lists.shape[1])
+        codes, off = np.zeros((len(batch), len(quantizer.codes)), np.int32), np.zeros(len(batch))
+        usual_length = np.flatnonzero(np.asarray(batch.value_lengths()) == quantizer.lists.shape[1])
         for i in range(0, len(usual_length), 1024):
             at = usual_length[i : i + 1024]
             part = _unit(batch.take(pa.array(at)))
-            own[at] = _nearest(part, sent.value.lists)
-            for k, p in zip(at, sent.value.probes(part)):
+            own[at] = _nearest(part, quantizer.lists)
+            codes[at], off[at] = quantizer.encode(part - quantizer.lists[own[at]])
+            for k, p in zip(at, quantizer.probes(part)):
                 probes[k] = np.unique(shelf_of[p]).tolist()
-        columns = [pa.array(own), pa.array(shelf_of[own], pa.int32()), pa.array(probes, pa.list_(pa.int32()))]
-        return pa.StructArray.from_arrays(columns, ["own", "shelf", "probes"])
+        offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * codes.shape[1])
+        columns = [
+            pa.array(own),
+            pa.array(shelf_of[own], pa.int32()),
+            pa.array(probes, pa.list_(pa.int32())),
+            pa.ListArray.from_arrays(offsets, pa.array(codes.ravel())),
+            pa.array(off),
+        ]
+        return pa.StructArray.from_arrays(columns, ["own", "shelf", "probes", "codes", "off"])
 
     placed = saved(classes.withColumn("at", listed("vector")).select("class", "label", "vector", "copies", "at.*"))
     blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
@@ -192,7 +208,7 @@ def near_vectors(
     members = members.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
     queries = placed.withColumn("shelf", F.explode("probes")).join(blocks, ["label", "shelf"])
     queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["label", "shelf", "block", "own", "class", "vector", "copies"]
+    columns = ["label", "shelf", "block", "own", "class", "vector", "copies", "codes", "off"]
     # A shelf that many probe has its queries dealt, too, with the members of the block sent to each part.
     parts = F.ceil(F.count("*") / F.first("blocks") / BLOCK).cast("int")
     asked = queries.groupBy("label", "shelf").agg(parts.alias("parts"))
@@ -207,11 +223,14 @@ def near_vectors(
         if len(asking) and len(held):
             q, m = (_unit(t.column("vector").combine_chunks()) for t in (asking, held))
             q_class, m_class = (t.column("class").to_numpy() for t in (asking, held))
-            near, lists = np.ones((len(q), len(m)), bool), held.column("own").to_numpy()
-            coded = m.shape[1] == quantizer.lists.shape[1]
-            # Shorter lists take no longer without tables.
-            for k in np.flatnonzero(np.bincount(lists) > CODES) if coded else ():
-                near[:, lists == k] = quantizer.candidates(q, m[lists == k], quantizer.lists[k])
+            near = np.ones((len(q), len(m)), bool)
+            if m.shape[1] == quantizer.lists.shape[1]:
+                near[:], probes, lists = False, quantizer.probes(q), held.column("own").to_numpy()
+                codes = np.stack(held.column("codes").to_numpy())
+                off = held.column("off").to_numpy()
+                for k in np.unique(lists):
+                    rows, columns = np.flatnonzero(probes[:, k]), np.flatnonzero(lists == k)
+                    near[np.ix_(rows, columns)] = quantizer.candidates(q[rows], quantizer.lists[k], codes[columns], off[columns])
             some, other = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
             linked = near[np.ix_(some, other)] & (q[some] @ m[other].T >= min_cosine)
             linked &= q_class[some][:, None] != m_class[other]
