@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcycles.functions.numeric import nan_to_null
 from cellcycles.plans.store import Store
-from cellcycles.streaming.sinks import BatchLog
+from cellcycles.streaming.sinks import BATCH_COLUMN, BatchLog
 
-CYCLE_STATS_COLUMNS = ["source_path", "lines", "min_temp", "max_temp", "last_time", "last_ingest"]
 LATE_AFTER = timedelta(hours=24)
 ARRIVAL_SCHEMA = "source_path string, ingested_at timestamp, arrived bigint"
 
 
-def cycle_stats(deduped_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate of deduplicated readings per file."""
-    return deduped_stream.groupBy("source_path").agg(
+def cycle_stats(deduped: DataFrame) -> DataFrame:
+    """Lines, temperature range, last time and last ingest per file of deduplicated readings."""
+    return deduped.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min(nan_to_null("temperature_measured")).alias("min_temp"),
         F.max(nan_to_null("temperature_measured")).alias("max_temp"),
@@ -27,22 +26,31 @@ def cycle_stats(deduped_stream: DataFrame) -> DataFrame:
     )
 
 
-def start_cycle_stats(deduped_stream: DataFrame, results_path: str, checkpoint: str, available_now: bool = True):
-    """Keep a per-file statistics table current: complete-mode aggregate, table rewritten each batch.
+def merged_stats(parts: DataFrame) -> DataFrame:
+    """Statistics per file from those of disjoint parts of its readings."""
+    ways = {"lines": F.sum, "min_temp": F.min, "max_temp": F.max, "last_time": F.max, "last_ingest": F.max}
+    return parts.groupBy("source_path").agg(*(way(c).alias(c) for c, way in ways.items()))
 
-    The table holds one row per file, so rewriting it per batch is cheap, and
-    the rewrite is idempotent when a batch is replayed.
+
+def start_cycle_stats(
+    ingested: BatchLog, schema: str, parts: BatchLog, results_path: str, checkpoint: str, available_now: bool = True
+):
+    """Keep a per-file statistics table current with what ``start_first_delivery_ingest`` appends to ``ingested``.
+
+    ``parts`` has the statistics of each ingest batch.  An ingest batch that is written again, after a failure, replaces
+    its own, so no reading counts twice; only batches with new files are read.
     """
+    spark = SparkSession.active()
+    arrivals = spark.readStream.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(ingested.path)
 
-    def sink(totals: DataFrame, batch_id: int) -> None:
-        totals.select(*CYCLE_STATS_COLUMNS).write.mode("overwrite").parquet(results_path)
+    def sink(new: DataFrame, _: int) -> None:
+        session = new.sparkSession
+        for row in new.select(BATCH_COLUMN).distinct().collect():
+            batch = ingested.read(session).where(F.col(BATCH_COLUMN) == row[0])
+            parts.write(cycle_stats(batch), row[0])
+        merged_stats(parts.read(session)).write.mode("overwrite").parquet(results_path)
 
-    writer = (
-        cycle_stats(deduped_stream)
-        .writeStream.outputMode("complete")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = arrivals.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

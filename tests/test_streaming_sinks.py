@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from cellcycles.streaming.ingest import PROFILE_SCHEMA
+from cellcycles.streaming.monitor import start_cycle_stats
 from cellcycles.streaming.sinks import BatchLog
 
 
@@ -30,3 +34,23 @@ def test_partitioned_log_replay(spark, tmp_path):
 def test_empty_log_reads_as_empty_frame(spark, tmp_path):
     log = BatchLog(str(tmp_path / "nothing"))
     assert log.read(spark, "k string, n long").count() == 0
+
+
+def test_an_ingest_batch_written_again_counts_once(spark, tmp_path):
+    ingested, parts = BatchLog(str(tmp_path / "ingested")), BatchLog(str(tmp_path / "parts"))
+
+    def rows(*lines):
+        names = [f.split(" ")[0] for f in PROFILE_SCHEMA.split(", ")]
+        values = {"source_path": "a.csv", "temperature_measured": 20.0, "time": 1.0, "ingested_at": datetime(2021, 1, 1)}
+        return spark.createDataFrame([tuple({**values, "line_no": n}.get(c) for c in names) for n in lines], PROFILE_SCHEMA)
+
+    def lines():
+        start_cycle_stats(ingested, PROFILE_SCHEMA, parts, str(tmp_path / "stats"), str(tmp_path / "checkpoint")).awaitTermination()
+        return [(r.source_path, r.lines) for r in spark.read.parquet(str(tmp_path / "stats")).collect()]
+
+    ingested.write(rows(1, 2), 0)
+    ingested.write(rows(3), 1)
+    assert lines() == [("a.csv", 3)]
+    ingested.write(rows(3), 1)  # again, after a failure
+    ingested.write(rows(4, 5), 2)
+    assert lines() == [("a.csv", 5)]
