@@ -77,7 +77,13 @@ def exact_medians(df: DataFrame, keys: list[str], columns: dict[str, str]) -> Da
         F.max(F.when(holds(F.floor((F.col("_n") + 1) / 2)), F.col("_v"))).alias("_lo"),
         F.max(F.when(holds(F.floor(F.col("_n") / 2) + 1), F.col("_v"))).alias("_hi"),
     )
-    median = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(0.5 * F.col("_lo") + 0.5 * F.col("_hi"))
+    # Every group here has values, so a missing middle means that it lies outside the bracket.
+    missed = F.col("_lo").isNull() | F.col("_hi").isNull()
+    median = (
+        F.when(missed, F.raise_error(F.lit("a median lies outside the bracket of its quantile sketch")).cast("double"))
+        .when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
+        .otherwise(0.5 * F.col("_lo") + 0.5 * F.col("_hi"))
+    )
     # NaN == NaN is true in Spark, so a NaN pair keeps NaN.
     return picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_m") == i, median)).alias(name) for i, name in enumerate(names)]
