@@ -26,6 +26,19 @@ from pyspark.sql import functions as F
 REMEMBERED_PIECES = 200_000
 #: Texts that a worker encodes and decodes before it hands them on.
 ROWS_AT_ONCE = 250
+#: Letters new in Unicode 16.
+LATE_LETTERS = re.compile(
+    "[\u1c89-\u1c8a\ua7cb-\ua7cd\ua7da-\ua7dc\U000105c0-\U000105f3\U00010d4a-\U00010d65\U00010d6f-\U00010d85"
+    "\U00010ec2-\U00010ec4\U00011380-\U00011389\U0001138b\U0001138e\U00011390-\U000113b5\U000113b7\U000113d1\U000113d3"
+    "\U00011bc0-\U00011be0\U00013460-\U000143fa\U00016100-\U0001611d\U00016d40-\U00016d6c\U00018cff"
+    "\U0001e5d0-\U0001e5ed\U0001e5f0]"
+)
+#: Lower case of letters new in Unicode 16 and 17.
+LATE_LOWER = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
+    **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
 
 
 def _byte_symbols() -> list[str]:
@@ -60,8 +73,8 @@ class Codec:
 
     def _piece(self, piece: str) -> bytes:
         """Ids, as 32-bit integers, of a piece of text between spaces."""
-        words = self.words.findall(lowered(unicodedata.normalize("NFC", piece)))
-        return b"".join(map(self.word, words))
+        text = lowered(unicodedata.normalize("NFC", piece))
+        return b"".join([self.word(text[w.start() : w.end()]) for w in self.words.finditer(shape(text))])
 
     def _word(self, word: str) -> bytes:
         """Ids of one word, by merging its best-ranked neighbours first; of equal pairs, the first."""
@@ -116,9 +129,21 @@ class Codec:
 
 def lowered(text: str) -> str:
     """Lower case by character, without regard to its neighbours."""
+    if not text.isprintable():
+        text = text.translate(LATE_LOWER)
     return text.lower() if "Σ" not in text else "".join([c.lower() for c in text])
 
 
+def shape(text: str) -> str:
+    """The text with a plain symbol for each character that is no letter up to Unicode 16.
+
+    The expression that splits words may know newer letters, and Python's tables older ones only.
+    """
+    if text.isprintable():
+        return text
+    return "".join(["\ufffd" if unicodedata.category(c) == "Cn" and not LATE_LETTERS.match(c) else c for c in text])
+
+
 @lru_cache(4)
 def _codec(vocabulary: str) -> Codec:
     return Codec(json.loads(vocabulary))
