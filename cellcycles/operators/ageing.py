@@ -5,11 +5,19 @@ Inputs of the per-cycle table have one row per run, and lifetimes one row per ce
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcycles.functions.numeric import finite
 from cellcycles.operators.analysis import END_OF_LIFE_AH
+from cellcycles.operators.sizing import materialize
+
+#: Cycles on each side of a knee that a line needs.
+KNEE_SIDE = 10
+#: What may shorten a cell's life, and the first cycles over which it is averaged.
+AGEING_FACTORS = ["charge_min", "rest_min", "temp_max"]
+FACTOR_CYCLES = 100
 
 
 def battery_ageing(
@@ -94,3 +102,126 @@ def protocol_lifetime(life: DataFrame) -> DataFrame:
     return found.select(
         "protocol", "cells", "ended", "median_life", "charge_min", F.when(known, ~F.coalesce(beaten, F.lit(False))).alias("best")
     )
+
+
+def fade_knee(life: DataFrame) -> DataFrame:
+    """The cycle from which each cell's capacity falls faster: where two straight lines fit its capacities best.
+
+    Every cycle with at least ``KNEE_SIDE`` cycles up to it and after it is tried; of equally good ones, the first is taken.
+    Knee and slopes are NULL where there is none, or where capacity falls no faster after it.  Both lines of every cycle come
+    from running sums, so a cell's log is sorted once.
+    """
+    cell = Window.partitionBy("cell_id")
+    x, y = F.col("cycle_no"), F.col("discharge_ah")
+    # Measured from the cell's means, so that little is lost in differences of sums.
+    rows = counted_cycles(life).select("cell_id", "cycle_no", (x - F.avg(x).over(cell)).alias("x"), (y - F.avg(y).over(cell)).alias("y"))
+    terms = {"n": F.lit(1.0), "x": F.col("x"), "y": F.col("y"), "xx": F.expr("x * x"), "xy": F.expr("x * y"), "yy": F.expr("y * y")}
+    cycles = rows.groupBy("cell_id", "cycle_no").agg(*(F.sum(term).alias(c) for c, term in terms.items()))
+    up_to = cell.orderBy("cycle_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cycles = cycles.select(
+        "cell_id",
+        "cycle_no",
+        F.row_number().over(cell.orderBy("cycle_no")).alias("before"),
+        F.count(F.lit(1)).over(cell).alias("cycles"),
+        F.sum("yy").over(cell).alias("spread"),
+        *(F.sum(c).over(up_to).alias(f"{c}_0") for c in terms),
+        *((F.sum(c).over(cell) - F.sum(c).over(up_to)).alias(f"{c}_1") for c in terms),
+    )
+
+    def line(side: int):
+        """Slope and sum of squared residuals of the line on one side."""
+        n, x, y, xx, xy, yy = (F.col(f"{c}_{side}") for c in terms)
+        slope = (xy - x * y / n) / (xx - x * x / n)
+        return slope, (yy - y * y / n) - slope * (xy - x * y / n)
+
+    (slope_before, rest_before), (slope_after, rest_after) = line(0), line(1)
+    allowed = (F.col("before") >= KNEE_SIDE) & (F.col("cycles") - F.col("before") >= KNEE_SIDE)
+    tried = cycles.select(
+        "cell_id",
+        "cycles",
+        "spread",
+        F.when(allowed, rest_before + rest_after).alias("rest"),
+        F.when(allowed, F.struct("cycle_no", slope_before.alias("slope_before"), slope_after.alias("slope_after"))).alias("knee"),
+    )
+    # Sums count as equal within a relative 1e-9, or within what rounding leaves of a perfect fit.
+    least = F.min("rest").over(cell) * (1 + 1e-9) + F.col("spread") * 1e-14
+    best = tried.withColumn("best", F.col("rest") <= least).groupBy("cell_id", "cycles").agg(F.min(F.when(F.col("best"), F.col("knee"))).alias("knee"))
+    faster = F.col("knee.slope_after") < F.col("knee.slope_before")
+    return best.select(
+        "cell_id",
+        "cycles",
+        F.when(faster, F.col("knee.cycle_no")).alias("knee_cycle"),
+        F.when(faster, F.col("knee.slope_before")).alias("slope_before"),
+        F.when(faster, F.col("knee.slope_after")).alias("slope_after"),
+    )
+
+
+def factor_effects(life: DataFrame, steps: int = 40) -> DataFrame:
+    """How strongly each of ``AGEING_FACTORS`` shortens cell life (a hazard ratio above 1) or lengthens it.
+
+    Proportional hazards (Cox) over the cells' mean factors in their first cycles, per standard deviation; cells still running
+    count as at risk up to their last cycle, and cells without one of the factors are left out.  Effects are NULL if a factor is
+    the same for all cells, or if the likelihood has no single finite maximum, as when one factor alone tells which cell ends next.
+    """
+    early = [F.avg(F.when(F.col("cycle_no") <= FACTOR_CYCLES, finite(c))).alias(c) for c in AGEING_FACTORS]
+    cells = materialize(cell_lives(counted_cycles(life), *early).dropna(subset=AGEING_FACTORS))
+    spread = [f(c).alias(f"{k}_{c}") for c in AGEING_FACTORS for k, f in (("mean", F.avg), ("sd", F.stddev_pop))]
+    whole = cells.agg(F.count(F.lit(1)).alias("cells"), F.count("eol_cycle").alias("ended"), *spread).first()
+    means, sds = ([whole[f"{k}_{c}"] or 0.0 for c in AGEING_FACTORS] for k in ("mean", "sd"))
+    effects = None
+    if whole.ended and all(sd > 1e-12 * abs(mean) for mean, sd in zip(means, sds)):
+        z = [((F.col(c) - mean) / sd).alias(c) for c, mean, sd in zip(AGEING_FACTORS, means, sds)]
+        effects = _highest_likelihood(cells.select("observed_to", F.col("eol_cycle").isNotNull().alias("ended"), *z), steps)
+    effects = [None] * len(AGEING_FACTORS) if effects is None else [float(b) for b in effects]
+    rows = [(c, b, whole.cells, whole.ended) for c, b in zip(AGEING_FACTORS, effects)]
+    found = life.sparkSession.createDataFrame(rows, "factor string, effect double, cells bigint, ended bigint")
+    return found.select("factor", "effect", F.exp("effect").alias("hazard_ratio"), "cells", "ended")
+
+
+def _highest_likelihood(cells: DataFrame, steps: int) -> np.ndarray | None:
+    """Newton's method on the partial likelihood; None if it has no single finite maximum.
+
+    Each step sums the cells by the cycle up to which they were observed, and these few rows from the last cycle down.
+    """
+    size = len(AGEING_FACTORS)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    z = [F.col(c) for c in AGEING_FACTORS]
+    later = Window.orderBy(F.desc("observed_to")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def likelihood(b: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        score = sum((float(w) * v for w, v in zip(b, z)), F.lit(0.0))
+        hazard = F.exp(score)
+        ends = cells.groupBy("observed_to").agg(
+            F.count_if("ended").alias("d"),
+            F.sum(F.when(F.col("ended"), score).otherwise(0.0)).alias("score"),
+            *(F.sum(F.when(F.col("ended"), v).otherwise(0.0)).alias(f"z{i}") for i, v in enumerate(z)),
+            F.sum(hazard).alias("h"),
+            *(F.sum(hazard * v).alias(f"h{i}") for i, v in enumerate(z)),
+            *(F.sum(hazard * z[i] * z[j]).alias(f"h{i}{j}") for i, j in pairs),
+        )
+        sums = ["h", *(f"h{i}" for i in range(size)), *(f"h{i}{j}" for i, j in pairs)]
+        risk = ends.select("d", "score", *(f"z{i}" for i in range(size)), *(F.sum(c).over(later).alias(c) for c in sums)).where("d > 0")
+        found = risk.agg(
+            F.sum(F.expr("score - d * ln(h)")).alias("value"),
+            *(F.sum(F.expr(f"z{i} - d * h{i} / h")).alias(f"g{i}") for i in range(size)),
+            *(F.sum(F.expr(f"d * (h{i}{j} / h - h{i} / h * h{j} / h)")).alias(f"c{i}{j}") for i, j in pairs),
+        ).first()
+        curvature = np.array([[found[f"c{min(i, j)}{max(i, j)}"] for j in range(size)] for i in range(size)])
+        return found.value, np.array([found[f"g{i}"] for i in range(size)]), curvature
+
+    b = np.zeros(size)
+    value, slope, curvature = likelihood(b)
+    flat = 1e-10 * np.trace(curvature)
+    for _ in range(steps):
+        if not np.isfinite(curvature).all() or np.linalg.eigvalsh(curvature)[0] <= flat:
+            return None  # no bend in some direction: the maximum lies at infinity, or on a whole line
+        step = np.linalg.solve(curvature, slope)
+        if np.abs(step).max() < 1e-10:
+            return b + step
+        new = likelihood(b + step)
+        while not new[0] >= value - 1e-9 * abs(value):  # too far, or not a number
+            step = step / 2
+            new = likelihood(b + step)
+        b = b + step
+        value, slope, curvature = new
+    return None

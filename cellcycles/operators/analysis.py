@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcycles.functions.complex import complex_parts_lenient
+from cellcycles.functions.complex import complex_parts_lenient, magnitude
 from cellcycles.functions.numeric import nan_to_null, valid_number
 from cellcycles.operators.quantiles import exact_medians
 from cellcycles.operators.sequences import with_previous
@@ -25,6 +25,13 @@ CC_END_VOLTAGE = 4.2
 CV_TAPER_CURRENT = 0.02
 # Discharge cut-off voltage.
 DISCHARGE_CUTOFF_V = 2.7
+# Order of a workbook's rows; what follows time and row number only breaks ties, so that the order is total.
+CELL_ROW_ORDER = [
+    "test_time_s", "row_no", "ingested_at", "current_a", "voltage_v", "step_index", "step_time_s", "surface_temp_degc", "date_time",
+    "manufacturer",
+]
+# Readings of an impedance run this many times above its median magnitude are faults.
+IMPEDANCE_OUTLIER = 10
 
 
 def _trapezoid(dt, a, b):
@@ -113,12 +120,10 @@ def _cell_rows(samples: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 def _walked_cells(rows: DataFrame, carried: str) -> DataFrame:
     """Rows with ``test_time_s`` and ``carried`` of the row before in time."""
-    # Remaining columns break ties of (time, row) so the walk order is total.
-    tiebreak = ["ingested_at", "current_a", "voltage_v", "step_index", "step_time_s", "surface_temp_degc", "date_time", "manufacturer"]
     return with_previous(
         rows,
         ["source_path"],
-        ["test_time_s", "row_no", *tiebreak],
+        CELL_ROW_ORDER,
         ["test_time_s", carried],
         block=F.floor(F.col("test_time_s") / TIME_BLOCK_S),
     )
@@ -153,6 +158,11 @@ def cell_discharge_capacity(samples: DataFrame, workbooks: DataFrame, specs: Dat
     )
 
 
+def _rounded_rate():
+    """Discharge rate rounded to the nearest half, ties upward."""
+    return (F.floor(F.col("c_rate") * 2 + 0.5) / 2).alias("rate")
+
+
 def rate_temperature_performance(
     samples: DataFrame, workbooks: DataFrame, specs: DataFrame, reference_temperature: int = 25
 ) -> DataFrame:
@@ -169,8 +179,7 @@ def rate_temperature_performance(
     )
     runs = cell_discharge_capacity(samples, workbooks, specs).where(F.col("c_rate").isNotNull())
     runs = runs.join(workbooks.select("path", "temperature"), "path").join(energy, "path", "left")
-    rate = (F.floor(F.col("c_rate") * 2 + 0.5) / 2).alias("rate")
-    found = runs.groupBy("chemistry", "temperature", rate).agg(
+    found = runs.groupBy("chemistry", "temperature", _rounded_rate()).agg(
         F.count(F.lit(1)).alias("workbooks"),
         F.avg("capacity_ratio").alias("capacity_ratio"),
         F.avg(F.coalesce("energy_wh", F.lit(0.0))).alias("energy_wh"),
@@ -188,6 +197,81 @@ def rate_temperature_performance(
     )
 
 
+def discharge_voltages(samples: DataFrame, workbooks: DataFrame, specs: DataFrame, step: int = 5) -> DataFrame:
+    """Mean voltage per chemistry, chamber temperature, discharge rate and depth of discharge, every ``step`` percent.
+
+    ``workbooks``: path, chemistry and ``temperature`` of each indexed workbook.  A workbook gives a depth the voltage of its first
+    row with at least so much of its charge delivered.  A sheet has at most 1,048,576 rows, so each is walked in one piece.
+    """
+    runs = cell_discharge_capacity(samples, workbooks, specs).where("capacity_ah > 0 and c_rate is not null")
+    runs = runs.join(workbooks.select("path", "temperature"), "path")
+    runs = runs.select(F.col("path").alias("source_path"), "chemistry", "temperature", _rounded_rate(), F.col("capacity_ah").alias("total"))
+    order = Window.partitionBy("source_path").orderBy(*CELL_ROW_ORDER)
+    dt = F.col("test_time_s") - F.lag("test_time_s").over(order)
+    rows = _cell_rows(samples, workbooks).withColumn("pair", _trapezoid(dt, F.col("current_a"), F.lag("current_a").over(order)))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("charge", F.coalesce(F.sum("pair").over(so_far), F.lit(0.0)))
+    # Only rows with a voltage can give one, so the most that was reached before is that of such rows.
+    measured = F.when(valid_number("voltage_v"), F.col("charge"))
+    rows = rows.withColumn("reached", F.max(measured).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.where(measured.isNotNull() & (F.col("reached").isNull() | (F.col("charge") > F.col("reached"))))
+    rows = rows.select("source_path", "voltage_v", "charge", "reached").join(runs, "source_path")
+
+    def first_at(depth):
+        due = depth / 100 * F.col("total")
+        return (due <= F.col("charge")) & (F.col("reached").isNull() | (due > F.col("reached")))
+
+    depths = F.filter(F.array(*map(F.lit, range(step, 100, step))), first_at)
+    return rows.select("chemistry", "temperature", "rate", F.explode(depths).alias("depth"), "voltage_v").groupBy(
+        "chemistry", "temperature", "rate", "depth"
+    ).agg(F.count(F.lit(1)).alias("workbooks"), F.avg("voltage_v").alias("voltage"))
+
+
+def impedance_fit(samples: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Electrolyte and charge-transfer resistance of each impedance run, from the circle along its measured spectrum.
+
+    ``runs``: source_path, Idx and seq of impedance files; ``lines``: the metadata, whose own values stand beside.  The circle
+    meets the real axis at the electrolyte resistance and, further on, at the sum of both.  Where it doesn't, or the readings lie on
+    a line, both are NULL.
+    """
+    x, y = complex_parts_lenient(F.col("battery_impedance"))
+    known = x.isNotNull() & y.isNotNull()
+    rows = samples.join(runs.select("source_path"), "source_path").drop("ingested_at").distinct()
+    rows = rows.select("source_path", F.when(known, x).alias("x"), F.when(known, y).alias("y"))
+    rows = rows.withColumn("size", magnitude(F.col("x"), F.col("y")))
+    medians = exact_medians(rows, ["source_path"], {"middle": "size"})
+    counts = F.col("size") <= IMPEDANCE_OUTLIER * F.col("middle")
+    rows = rows.join(medians, "source_path", "left").select("source_path", *(F.when(counts, F.col(c)).alias(c) for c in ("x", "y")))
+    rows = rows.withColumn("square", F.expr("x * x + y * y"))
+    # Least squares of square + d x + e y + f, by the readings' variances.
+    sums = rows.groupBy("source_path").agg(
+        F.count("x").alias("readings"),
+        F.var_pop("x").alias("xx"),
+        F.var_pop("y").alias("yy"),
+        F.covar_pop("x", "y").alias("xy"),
+        F.covar_pop("x", "square").alias("xs"),
+        F.covar_pop("y", "square").alias("ys"),
+        *(F.avg(c).alias(f"mean_{c}") for c in ("x", "y", "square")),
+    )
+    bend = F.expr("xx * yy - xy * xy")
+    on_a_line = bend <= 1e-12 * F.expr("(xx + yy) * (xx + yy)")
+    fit = sums.withColumn("bend", F.when(~on_a_line, bend)).select(
+        "*", F.expr("(ys * xy - xs * yy) / bend").alias("d"), F.expr("(xs * xy - ys * xx) / bend").alias("e")
+    )
+    inside = F.expr("d * d / 4 + mean_square + d * mean_x + e * mean_y")
+    fit = fit.withColumn("half", F.when(inside >= 0, F.sqrt(inside)))
+    labels = lines.select("seq", *(complex_parts_lenient(F.col(c))[0].alias(f"{c}_ohm") for c in ("re", "rct")))
+    return fit.join(runs, "source_path").join(labels, "seq", "left").select(
+        F.col("source_path").alias("path"),
+        "Idx",
+        "readings",
+        F.expr("-d / 2 - half").alias("re_fit"),
+        F.expr("2 * half").alias("rct_fit"),
+        "re_ohm",
+        "rct_ohm",
+    )
+
+
 def temperature_rise(rows: DataFrame) -> DataFrame:
     """Heating of each run above its first reading and above the chamber."""
     kept = rows.where(valid_number("time") & valid_number("temperature_measured"))

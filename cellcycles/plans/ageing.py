@@ -39,6 +39,16 @@ def charge_protocol_lifetime(spark: SparkSession, root: str) -> DataFrame:
     return ageing.protocol_lifetime(Pipeline(spark, root).source.life_cycles())
 
 
+def fade_knee_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """The cycle from which each cell of the cycle log fades faster, and its fade before and after."""
+    return ageing.fade_knee(Pipeline(spark, root).source.life_cycles())
+
+
+def ageing_factor_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly charging time, rest and temperature shorten or lengthen cell life, one row each."""
+    return ageing.factor_effects(Pipeline(spark, root).source.life_cycles())
+
+
 # --- reference SQL (DuckDB, raw tables as views) ---------------------------
 
 BATTERY_AGEING_SQL = f"""
@@ -94,3 +104,24 @@ SELECT *, CASE WHEN median_life IS NOT NULL AND charge_min IS NOT NULL THEN NOT
     SELECT 1 FROM p o WHERE o.median_life >= p.median_life AND o.charge_min <= p.charge_min
       AND (o.median_life > p.median_life OR o.charge_min < p.charge_min)) END AS best
 FROM p"""
+
+
+FADE_KNEE_CYCLE_SQL = r"""
+WITH k AS (SELECT DISTINCT * FROM life_cycles WHERE isfinite(discharge_ah)),
+cells AS (SELECT cell_id, count(DISTINCT cycle_no) AS cycles FROM k GROUP BY cell_id),
+side AS (
+  SELECT c.cell_id, c.cycle_no AS knee, k.cycle_no > c.cycle_no AS after, count(DISTINCT k.cycle_no) AS n,
+    regr_slope(k.discharge_ah, k.cycle_no) AS slope,
+    regr_syy(k.discharge_ah, k.cycle_no) - regr_sxy(k.discharge_ah, k.cycle_no) ** 2 / regr_sxx(k.discharge_ah, k.cycle_no) AS rest
+  FROM (SELECT DISTINCT cell_id, cycle_no FROM k) c JOIN k USING (cell_id) GROUP BY ALL HAVING n >= 10
+),
+tried AS (
+  SELECT b.cell_id, b.knee, b.slope AS slope_before, a.slope AS slope_after, b.rest + a.rest AS rest,
+    min(b.rest + a.rest) OVER (PARTITION BY b.cell_id) AS least
+  FROM side b JOIN side a ON a.cell_id = b.cell_id AND a.knee = b.knee AND a.after AND NOT b.after
+),
+best AS (
+  SELECT * FROM tried WHERE rest <= least * (1 + 1e-9) QUALIFY row_number() OVER (PARTITION BY cell_id ORDER BY knee) = 1
+)
+SELECT cell_id, cycles, knee AS knee_cycle, slope_before, slope_after
+FROM cells LEFT JOIN (SELECT * FROM best WHERE slope_after < slope_before) USING (cell_id)"""

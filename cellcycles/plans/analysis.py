@@ -10,7 +10,7 @@ from cellcycles.operators import analysis
 from cellcycles.plans.pipeline import Pipeline
 from cellcycles.plans.cleaning import CAPACITY_TEXT_CTE
 from cellcycles.plans.listing import BATTERY_CYCLES_CTE
-from cellcycles.plans.reference_views import BRONZE, CELL_INDEX, DEDUP, PROFILE_RUNS, lenient_real, with_ctes
+from cellcycles.plans.reference_views import BRONZE, CELL_INDEX, DEDUP, PROFILE_RUNS, lenient_imag, lenient_real, with_ctes
 from cellcycles.sources import metadata
 
 
@@ -34,11 +34,27 @@ def cell_discharge_capacity(spark: SparkSession, root: str) -> DataFrame:
     return analysis.cell_discharge_capacity(pipe.source.cell_samples(), workbooks, pipe.source.cell_specs())
 
 
+def _tempered_workbooks(pipe: Pipeline) -> DataFrame:
+    return pipe.cell_index.select("path", "chemistry", temperature_signed("temperature_label").alias("temperature"))
+
+
 def rate_temperature_performance(spark: SparkSession, root: str) -> DataFrame:
     """Capacity and specific energy of each chemistry by discharge rate and chamber temperature, against 25 °C."""
     pipe = Pipeline(spark, root)
-    workbooks = pipe.cell_index.select("path", "chemistry", temperature_signed("temperature_label").alias("temperature"))
-    return analysis.rate_temperature_performance(pipe.source.cell_samples(), workbooks, pipe.source.cell_specs())
+    return analysis.rate_temperature_performance(pipe.source.cell_samples(), _tempered_workbooks(pipe), pipe.source.cell_specs())
+
+
+def discharge_voltage_map(spark: SparkSession, root: str) -> DataFrame:
+    """Voltage of each chemistry by depth of discharge, rate and chamber temperature, the lookup table of battery models."""
+    pipe = Pipeline(spark, root)
+    return analysis.discharge_voltages(pipe.source.cell_samples(), _tempered_workbooks(pipe), pipe.source.cell_specs())
+
+
+def impedance_resistance_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Resistances of each impedance run estimated from its spectrum, next to those in the metadata."""
+    pipe = Pipeline(spark, root)
+    runs = pipe.run_dim("impedance").select("source_path", "Idx", "seq")
+    return analysis.impedance_fit(pipe.source.impedance_samples(), runs, pipe.source.run_metadata())
 
 
 def incremental_capacity_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -172,6 +188,51 @@ SELECT t.chemistry, t.temperature, t.rate, t.workbooks, t.capacity_ratio, t.wh /
 FROM t JOIN cell_specs s USING (chemistry)
 LEFT JOIN t r ON r.chemistry = t.chemistry AND r.rate = t.rate AND r.temperature = 25"""
 
+DISCHARGE_VOLTAGE_MAP_SQL = with_ctes(CELL_INDEX) + f""",
+runs AS ({CELL_DISCHARGE_CAPACITY_SQL}),
+k AS (
+  SELECT DISTINCT * FROM cell_samples WHERE test_time_s IS NOT NULL AND NOT isnan(test_time_s) AND current_a IS NOT NULL
+    AND NOT isnan(current_a)
+),
+steps AS (
+  SELECT *, row_number() OVER o AS n,
+    -(test_time_s - lag(test_time_s) OVER o) * (current_a + lag(current_a) OVER o) / 2 / 3600 AS ah
+  FROM k WINDOW o AS (PARTITION BY source_path ORDER BY test_time_s, row_no, ingested_at, current_a, voltage_v NULLS FIRST)
+),
+charged AS (SELECT source_path AS path, n, voltage_v, coalesce(sum(ah) OVER (PARTITION BY source_path ORDER BY n), 0) AS ah FROM steps),
+found AS (
+  SELECT path, depth, arg_min(voltage_v, n) AS voltage
+  FROM charged JOIN runs USING (path), (SELECT unnest(range(5, 100, 5)) AS depth)
+  WHERE capacity_ah > 0 AND ah >= depth / 100 * capacity_ah AND voltage_v IS NOT NULL AND NOT isnan(voltage_v)
+  GROUP BY path, depth
+)
+SELECT runs.chemistry, depth, floor(c_rate * 2 + 0.5) / 2 AS rate, count(*) AS workbooks, avg(voltage) AS voltage,
+  CAST(round_even(TRY_CAST(nullif(regexp_extract(label, '(^-)?[0-9]+([.][0-9]+)?'), '') AS DOUBLE), 0) AS INTEGER) AS temperature
+FROM found JOIN runs USING (path) JOIN (SELECT path, label FROM cidx) USING (path) WHERE c_rate IS NOT NULL
+GROUP BY ALL"""
+
+IMPEDANCE_RESISTANCE_FIT_SQL = with_ctes(PROFILE_RUNS) + f""",
+k AS (
+  SELECT DISTINCT s.* EXCLUDE (ingested_at) FROM impedance_samples s JOIN runs r ON r.path = s.source_path WHERE r.type = 'impedance'
+),
+p AS (SELECT source_path AS path, {lenient_real('battery_impedance')} AS x, {lenient_imag('battery_impedance')} AS y FROM k),
+m AS (SELECT path, median(sqrt(x * x + y * y)) AS middle FROM p GROUP BY path),
+kept AS (SELECT path, x, y, x * x + y * y AS s FROM p JOIN m USING (path) WHERE sqrt(x * x + y * y) <= 10 * middle),
+sums AS (
+  SELECT path, count(*) AS readings, avg(x) AS mx, avg(y) AS my, avg(s) AS ms, var_pop(x) AS xx, var_pop(y) AS yy,
+    covar_pop(x, y) AS xy, covar_pop(x, s) AS xs, covar_pop(y, s) AS ys
+  FROM kept GROUP BY path
+),
+centre AS (
+  SELECT *, (xs * yy - ys * xy) / (xx * yy - xy * xy) / 2 AS cx, (ys * xx - xs * xy) / (xx * yy - xy * xy) / 2 AS cy
+  FROM sums WHERE xx * yy - xy * xy > 1e-12 * (xx + yy) ** 2
+),
+cut AS (SELECT path, cx, cx * cx + ms - 2 * cx * mx - 2 * cy * my AS h FROM centre)
+SELECT m.path, r.Idx, coalesce(readings, 0) AS readings, cx - sqrt(h) AS re_fit, 2 * sqrt(h) AS rct_fit,
+  {lenient_real('d.re')} AS re_ohm, {lenient_real('d.rct')} AS rct_ohm
+FROM m JOIN runs r USING (path) JOIN run_metadata d ON d.seq = r.seq LEFT JOIN sums USING (path)
+LEFT JOIN (SELECT * FROM cut WHERE h >= 0) c USING (path)"""
+
 INCREMENTAL_CAPACITY_CURVE_SQL = _RUNS_DEDUP + r"""
 , k AS (
   SELECT * FROM rows WHERE profile = 'discharge' AND time IS NOT NULL AND NOT isnan(time) AND current_measured IS NOT NULL
