@@ -6,7 +6,7 @@ from datetime import datetime
 
 from cellcycles.streaming.ingest import PROFILE_SCHEMA
 from cellcycles.streaming.monitor import start_cycle_stats
-from cellcycles.streaming.sinks import BatchLog
+from cellcycles.streaming.sinks import BatchLog, BatchTable
 
 
 def test_replayed_batch_is_written_once(spark, tmp_path):
@@ -23,6 +23,16 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     assert latest == [("a", 3), ("b", 2)]
 
 
+def test_replayed_batch_is_in_its_table_once(spark, tmp_path):
+    for _ in range(2):  # a restarted job finds its table
+        table = BatchTable(spark, "replays.readings", "k string, n bigint", str(tmp_path / "readings"))
+        table.write(spark.createDataFrame([(1, "a"), (2, "b")], "n long, k string"), 0)
+        table.write(spark.createDataFrame([(3, "a")], "n long, k string"), 1)
+    table.write(spark.createDataFrame([], "n long, k string"), 2)
+    assert sorted(map(tuple, spark.table("replays.readings").collect())) == [("a", 1, 0), ("a", 3, 1), ("b", 2, 0)]
+    assert table.read(spark).count() == BatchLog(table.path).read(spark).count() == 3
+
+
 def test_partitioned_log_replay(spark, tmp_path):
     log = BatchLog(str(tmp_path / "received"), partitions=("Idx",))
     batch = spark.createDataFrame([(1, 0.5), (2, 0.25), (2, 0.75)], "Idx int, v double")
