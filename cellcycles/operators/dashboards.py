@@ -1,7 +1,7 @@
 """Dashboard queries and roll-ups over the gold cycle summaries.
 
-Gold tables hold one row per run, so the groups here are bounded by the
-number of run files; Spark's exact ``median`` aggregate is fine at that size.
+Gold tables hold one row per run, but most runs may share a chemistry or an
+ambient temperature, so medians here don't gather a group in one task.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cellcycles.functions.numeric import nan_to_null
 from cellcycles.functions.temperature import temperature_badge, temperature_band
+from cellcycles.operators.quantiles import exact_medians
 from cellcycles.operators.ranking import dense_rank_values
+from cellcycles.operators.sizing import materialize
 from cellcycles.sources.manifest import CHEMISTRIES
 
 # Number of cycles shown on the temperature dashboard.
@@ -88,29 +90,40 @@ def hottest_cycles(gold_profiles: DataFrame, limit: int = HOTTEST_LIMIT) -> Data
     )
 
 
+def _with_medians(rows: DataFrame, found: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """``found``, one row per group of ``rows``, with exact medians; no task holds all values of a large group."""
+    medians = exact_medians(rows, keys, columns).select(*(F.col(k).alias(f"_{k}") for k in keys), *columns)
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return found.join(medians, same, "left").drop(*(f"_{k}" for k in keys))
+
+
 def ambient_profile_summary(gold_profiles: DataFrame) -> DataFrame:
     """Cycles, median duration and mean peak temperature per ambient and profile, with subtotals."""
-    level = (
-        F.when(F.grouping_id() == 0, "detail").when(F.grouping_id() == 1, "ambient").otherwise("total")
+    ambient, profile = "CycleAmbientTemperature", "Profile"
+    levels = [
+        F.struct(F.lit(level).alias("level"), *((F.col(c) if c in kept else F.lit(None)).alias(c) for c in (ambient, profile)))
+        for level, kept in {"detail": (ambient, profile), "ambient": (ambient,), "total": ()}.items()
+    ]
+    cycles = materialize(gold_profiles.select(ambient, profile, "CycleDuration", "CycleTemperatue_Max"))
+    rows = cycles.select("CycleDuration", "CycleTemperatue_Max", F.inline(F.array(*levels)))
+    keys = ["level", ambient, profile]
+    found = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("cycles"), F.avg(nan_to_null("CycleTemperatue_Max")).alias("mean_peak_temp")
     )
-    out = gold_profiles.rollup("CycleAmbientTemperature", "Profile").agg(
-        F.count(F.lit(1)).alias("cycles"),
-        F.median(F.col("CycleDuration").cast("double")).alias("median_duration_h"),
-        F.avg(nan_to_null("CycleTemperatue_Max")).alias("mean_peak_temp"),
-        level.alias("level"),
+    return _with_medians(rows, found, keys, {"median_duration_h": "CycleDuration"}).select(
+        *keys, "cycles", "median_duration_h", "mean_peak_temp"
     )
-    return out.select("level", "CycleAmbientTemperature", "Profile", "cycles", "median_duration_h", "mean_peak_temp")
 
 
 def chemistry_temperature_matrix(gold_cells: DataFrame) -> DataFrame:
     """Median of per-cycle median surface temperature, chamber temperature by chemistry."""
-    values = gold_cells.select(
-        "CycleStaticTemperatue", "Manufacture", nan_to_null("CycleTemperatue_Median").alias("_t")
-    )
+    keys = ["CycleStaticTemperatue", "Manufacture"]
+    values = materialize(gold_cells.select(*keys, nan_to_null("CycleTemperatue_Median").alias("_t")))
+    found = _with_medians(values, values.select(*keys).distinct(), keys, {"_median": "_t"})
     return (
-        values.groupBy("CycleStaticTemperatue")
+        found.groupBy("CycleStaticTemperatue")
         .pivot("Manufacture", list(CHEMISTRIES))
-        .agg(F.median("_t"))
+        .agg(F.max("_median"))
         .select("CycleStaticTemperatue", *list(CHEMISTRIES))
     )
 
