@@ -114,9 +114,11 @@ def fade_knee(life: DataFrame) -> DataFrame:
     cell = Window.partitionBy("cell_id")
     x, y = F.col("cycle_no"), F.col("discharge_ah")
     # Measured from the cell's means, so that little is lost in differences of sums.
-    rows = counted_cycles(life).select("cell_id", "cycle_no", (x - F.avg(x).over(cell)).alias("x"), (y - F.avg(y).over(cell)).alias("y"))
-    terms = {"n": F.lit(1.0), "x": F.col("x"), "y": F.col("y"), "xx": F.expr("x * x"), "xy": F.expr("x * y"), "yy": F.expr("y * y")}
-    cycles = rows.groupBy("cell_id", "cycle_no").agg(*(F.sum(term).alias(c) for c, term in terms.items()))
+    rows = counted_cycles(life).select(
+        "cell_id", "cycle_no", (x - F.avg(x).over(cell)).alias("x"), (y - F.avg(y).over(cell)).alias("y")
+    )
+    terms = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+    cycles = rows.groupBy("cell_id", "cycle_no").agg(*(F.sum(F.expr(term)).alias(c) for c, term in terms.items()))
     up_to = cell.orderBy("cycle_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cycles = cycles.select(
         "cell_id",
@@ -145,7 +147,8 @@ def fade_knee(life: DataFrame) -> DataFrame:
     )
     # Sums count as equal within a relative 1e-9, or within what rounding leaves of a perfect fit.
     least = F.min("rest").over(cell) * (1 + 1e-9) + F.col("spread") * 1e-14
-    best = tried.withColumn("best", F.col("rest") <= least).groupBy("cell_id", "cycles").agg(F.min(F.when(F.col("best"), F.col("knee"))).alias("knee"))
+    tried = tried.withColumn("best", F.when(F.col("rest") <= least, F.col("knee")))
+    best = tried.groupBy("cell_id", "cycles").agg(F.min("best").alias("knee"))
     faster = F.col("knee.slope_after") < F.col("knee.slope_before")
     return best.select(
         "cell_id",
@@ -200,7 +203,8 @@ def _highest_likelihood(cells: DataFrame, steps: int) -> np.ndarray | None:
             *(F.sum(hazard * z[i] * z[j]).alias(f"h{i}{j}") for i, j in pairs),
         )
         sums = ["h", *(f"h{i}" for i in range(size)), *(f"h{i}{j}" for i, j in pairs)]
-        risk = ends.select("d", "score", *(f"z{i}" for i in range(size)), *(F.sum(c).over(later).alias(c) for c in sums)).where("d > 0")
+        risk = ends.select("d", "score", *(f"z{i}" for i in range(size)), *(F.sum(c).over(later).alias(c) for c in sums))
+        risk = risk.where("d > 0")
         found = risk.agg(
             F.sum(F.expr("score - d * ln(h)")).alias("value"),
             *(F.sum(F.expr(f"z{i} - d * h{i} / h")).alias(f"g{i}") for i in range(size)),

@@ -205,7 +205,9 @@ def discharge_voltages(samples: DataFrame, workbooks: DataFrame, specs: DataFram
     """
     runs = cell_discharge_capacity(samples, workbooks, specs).where("capacity_ah > 0 and c_rate is not null")
     runs = runs.join(workbooks.select("path", "temperature"), "path")
-    runs = runs.select(F.col("path").alias("source_path"), "chemistry", "temperature", _rounded_rate(), F.col("capacity_ah").alias("total"))
+    runs = runs.select(
+        F.col("path").alias("source_path"), "chemistry", "temperature", _rounded_rate(), F.col("capacity_ah").alias("total")
+    )
     order = Window.partitionBy("source_path").orderBy(*CELL_ROW_ORDER)
     dt = F.col("test_time_s") - F.lag("test_time_s").over(order)
     rows = _cell_rows(samples, workbooks).withColumn("pair", _trapezoid(dt, F.col("current_a"), F.lag("current_a").over(order)))
