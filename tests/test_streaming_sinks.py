@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from cellcycles.plans.store import Store
+from cellcycles.streaming import upsert
 from cellcycles.streaming.ingest import PROFILE_SCHEMA
 from cellcycles.streaming.monitor import start_cycle_stats
 from cellcycles.streaming.sinks import BatchLog, BatchTable
@@ -64,3 +66,21 @@ def test_an_ingest_batch_written_again_counts_once(spark, tmp_path):
     ingested.write(rows(3), 1)  # again, after a failure
     ingested.write(rows(4, 5), 2)
     assert lines() == [("a.csv", 5)]
+
+
+def test_many_runs_share_files_of_the_received_log(spark, tmp_path):
+    runs = spark.range(300).selectExpr(
+        "concat(id, '.csv') AS path", "cast(id AS int) AS Idx", "'charge' AS Profile", "24 AS AmbientTemperature"
+    )
+    names = [f.split(" ") for f in PROFILE_SCHEMA.split(", ")]
+    values = {"source_path": "concat(id % 300, '.csv')", "line_no": "id", "ingested_at": "timestamp'2021-01-01'"}
+    rows = spark.range(0, 1200, 1, 4).selectExpr(*(f"cast({values.get(c, 'id')} AS {kind}) AS {c}" for c, kind in names))
+    rows.write.parquet(str(tmp_path / "landing"))
+    received = upsert.BatchLog(str(tmp_path / "received"), upsert.RECEIVED_PARTITIONS)
+    summaries = {p: upsert.BatchLog(str(tmp_path / p)) for p in upsert.GOLD_TABLES}
+    store = Store(spark, str(tmp_path / "store"), database="many_runs")
+    stream = spark.readStream.schema(PROFILE_SCHEMA).parquet(str(tmp_path / "landing"))
+    upsert.start_gold_upsert(stream, runs, received, summaries, store, str(tmp_path / "checkpoint")).awaitTermination()
+    found = {r.CycleNumber: r.CycleCurrent_Median for r in store.read(upsert.GOLD_TABLES["charge"]).collect()}
+    assert found == {k: k + 450.0 for k in range(300)}
+    assert len(list((tmp_path / "received").rglob("*.parquet"))) <= 8
