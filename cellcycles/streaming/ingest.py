@@ -1,12 +1,11 @@
 """Exactly-once ingest of readings that may be delivered more than once.
 
 Readings arrive in ``ingested_at`` order; a file line may arrive again later
-(a redelivery) or twice in one delivery (an exact repeat).  The stream keeps
-one state row per line in the state store.  Per micro-batch the earliest
-delivery of each line is chosen, and a line is emitted only in the batch in
-which it was first seen, recognised by its first-seen batch time being the
-current batch time.  Lines are appended to a batch-partitioned bronze log,
-so the final log holds one row per line: its first delivery.
+(a redelivery) or twice in one delivery (an exact repeat).  Per micro-batch
+the earliest delivery of each line is chosen, and lines that earlier batches
+have appended to the bronze log are dropped.  So the log holds one row per
+line, its first delivery, and is itself the record of the lines seen: nothing
+is kept in memory between batches, however many lines there are.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcycles.streaming.sinks import BatchLog
+from cellcycles.streaming.sinks import BATCH_COLUMN, BatchLog
 
 PROFILE_SCHEMA = (
     "source_path string, line_no bigint, voltage_measured double, current_measured double, "
@@ -28,21 +27,14 @@ CELL_SCHEMA = (
 )
 
 
-def first_deliveries(stream: DataFrame, key: list[str], order: str = "ingested_at") -> DataFrame:
-    """Streaming aggregate: per line, its earliest delivery so far and the batch times it was seen in."""
-    others = [c for c in stream.columns if c not in key and c != order]
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*key).agg(
-        F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_first"),
-        F.min("_batch_time").alias("_first_seen"),
-        F.max("_batch_time").alias("_this_batch"),
-    )
-
-
-def new_lines(updates: DataFrame, columns: list[str], key: list[str]) -> DataFrame:
-    """Rows of an update batch of ``first_deliveries`` whose line was first seen in this batch."""
-    fresh = updates.where(F.col("_first_seen") == F.col("_this_batch"))
-    return fresh.select(*[F.col(c) if c in key else F.col("_first").getField(c).alias(c) for c in columns])
+def new_lines(batch: DataFrame, seen: DataFrame, key: list[str], order: str = "ingested_at") -> DataFrame:
+    """The earliest delivery of each line of ``batch`` that isn't in ``seen``."""
+    # As a struct, keys with nulls match each other, too.
+    line = F.struct(*key).alias("_line")
+    others = [c for c in batch.columns if c not in key and c != order]
+    first = batch.groupBy(line).agg(F.min(F.struct(order, *others)).alias("_first"))
+    fresh = first.join(seen.select(line), "_line", "left_anti")
+    return fresh.select(*[F.col("_line" if c in key else "_first").getField(c).alias(c) for c in batch.columns])
 
 
 def start_first_delivery_ingest(
@@ -54,17 +46,13 @@ def start_first_delivery_ingest(
     query_name: str | None = None,
 ):
     """Start the ingest query: first deliveries of new lines appended to ``log``."""
-    columns = stream.columns
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema)
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        log.write(new_lines(updates, columns, key), batch_id)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        earlier = log.read(batch.sparkSession, schema).where(F.col(BATCH_COLUMN) != batch_id)
+        log.write(new_lines(batch, earlier, key), batch_id)
 
-    writer = (
-        first_deliveries(stream, key)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from cellcycles.plans.store import Store
 from cellcycles.streaming import upsert
-from cellcycles.streaming.ingest import PROFILE_SCHEMA
+from cellcycles.streaming.ingest import PROFILE_SCHEMA, start_first_delivery_ingest
 from cellcycles.streaming.monitor import start_cycle_stats
 from cellcycles.streaming.sinks import BatchLog, BatchTable
 
@@ -84,3 +86,23 @@ def test_many_runs_share_files_of_the_received_log(spark, tmp_path):
     found = {r.CycleNumber: r.CycleCurrent_Median for r in store.read(upsert.GOLD_TABLES["charge"]).collect()}
     assert found == {k: k + 450.0 for k in range(300)}
     assert len(list((tmp_path / "received").rglob("*.parquet"))) <= 8
+
+
+@pytest.mark.parametrize("kind", ["log", "table"])
+def test_ingest_knows_earlier_lines_from_its_log(spark, tmp_path, kind):
+    schema = "source_path string, line_no bigint, v double, ingested_at timestamp"
+    path, landing, checkpoint = (str(tmp_path / name) for name in ("bronze", "landing", "checkpoint"))
+    log = BatchLog(path) if kind == "log" else BatchTable(spark, "first_deliveries.readings", schema, path)
+
+    def ingest(*rows):
+        values = [(file, n, v, datetime(2021, 1, day)) for file, n, v, day in rows]
+        spark.createDataFrame(values, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        start_first_delivery_ingest(stream, ["source_path", "line_no"], log, checkpoint).awaitTermination()
+        return sorted((str(r.source_path), r.line_no, r.v, r.batch_id) for r in log.read(spark).collect())
+
+    first = [("None", 1, 0.5, 0), ("a", 1, 2.0, 0), ("a", 2, 3.0, 0)]
+    assert ingest(("a", 1, 1.0, 2), ("a", 1, 2.0, 1), ("a", 2, 3.0, 1), (None, 1, 0.5, 1)) == first
+    assert ingest(("a", 1, 9.0, 3), (None, 1, 9.0, 3), ("a", 3, 4.0, 3), ("a", 3, 4.0, 3)) == [*first, ("a", 3, 4.0, 1)]
+    assert ingest(("a", 3, 9.0, 4)) == [*first, ("a", 3, 4.0, 1)]
+    assert not (tmp_path / "checkpoint" / "state").exists()  # no line is held in memory between batches
