@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 KINDS = ("assign", "access", "hex", "literal")
 MIN_LITERAL = 8
 MIN_SCORE = 1.0
+ROWS_AT_ONCE = 256
 
 _NAMED = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -139,8 +141,21 @@ def secrets_in(text: Column | str) -> Column:
     return F.arrow_udf(_secrets, "array<struct<kind:string,start:bigint,end:bigint>>")(text)
 
 
-def redacted(text: Column | str, secrets: Column | str) -> Column:
-    """The text with every span of ``secrets`` (ordered by start) replaced by ``[secret]``; null stays null."""
+def _without_secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        for k in range(0, len(texts), ROWS_AT_ONCE):
+            part = texts.slice(k, ROWS_AT_ONCE)
+            yield _redacted(part, _secrets(part))
+
+
+def redacted(text: Column | str, secrets: Column | str | None = None) -> Column:
+    """The text with every span of ``secrets`` (ordered by start) replaced by ``[secret]``; null stays null.
+
+    Without ``secrets``, those of ``secrets_in`` are found and replaced in the same worker, a few texts at a time, so
+    texts aren't held by two workers, nor the spans of a whole batch by any.
+    """
+    if secrets is None:
+        return F.arrow_udf(_without_secrets, "string")(text)
     return F.arrow_udf(_redacted, "string")(text, secrets)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellcycles.llm.contamination import contamination
 from cellcycles.llm.lineage import saved, shared_folder
-from cellcycles.llm.secret_scan import redacted, secrets_in
+from cellcycles.llm.secret_scan import redacted
 from cellcycles.llm.simhash import near_copies
 from cellcycles.llm.tokens import round_trip, vocabulary_path
 from cellcycles.llm.toxicity import REJECT_SCORE, toxicity_scorer
@@ -54,7 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with ``[secret]`` in place of each secret, and their new length."""
-    clean = docs.withColumn("text", redacted("text", secrets_in("text")))
+    clean = docs.withColumn("text", redacted("text"))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
