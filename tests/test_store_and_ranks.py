@@ -65,3 +65,20 @@ def test_overlapping_writes_return_their_own_rows(spark, tmp_path):
 
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(write, range(1, 5))) == [[n] * 3 for n in range(1, 5)]
+
+
+def test_rows_are_counted_while_they_are_written(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path), database="counted")
+    table, rows = _rows(spark, 3)
+    store.declare(table)
+    assert store.count(table) == 0
+    store.overwrite(table, rows)
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "read", None)  # the number is known without reading the table
+        assert store.count(table) == 3
+    store.append(table, rows)
+    assert store.count(table) == 6 == store.compact(table) == store.count(table)
+    store.overwrite(table, rows.where("CycleNumber IS NULL"))
+    assert store.count(table) == 0
+    other = Store(spark, str(tmp_path), database="counted")
+    assert other.count(table) == 0
