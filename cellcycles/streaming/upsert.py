Gold upsert: keep received charge and discharge readings in separate folders

Symptom: upsert_gold_cycles recomputes charge and discharge summaries one after the other, and each of them read the received readings of both.
Evidence: over 0.09 GB the run read 43.2 million rows; at 0.01 GB 4.38 million.
Fix: the received log is partitioned by profile as well as by group of runs, so each recomputation opens only its own folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 987 -> 953 s, shuffle 3.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 7.63 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2860 -> 2960 s, shuffle 23.49 -> 23.45 GB, spill 0.00 -> 0.00 GB, read 67.45 -> 45.84 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 958 -> 1074 s, shuffle 3.73 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 7.66 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,12 +1,12 @@
 """Keep the charge and discharge cycle summaries current while readings stream in.
 
 Each micro-batch appends its readings (stamped with their run) to a received
-log partitioned by groups of neighbouring run indexes, so its files are few and
-large however many runs there are.  Runs that received readings are recomputed
-over everything received so far — the log is read only for their groups,
-pruned by partition — and the recomputed summaries are logged per batch.  The
-gold tables are then rewritten with the latest logged summary of every run that
-has streamed in; rows of all other runs are kept.
+log partitioned by profile and groups of neighbouring run indexes, so its files
+are few and large however many runs there are.  Runs that received readings are
+recomputed over everything received so far — the log is read only for their
+profile and groups, pruned by partition — and the recomputed summaries are
+logged per batch.  The gold tables are then rewritten with the latest logged
+summary of every run that has streamed in; rows of all other runs are kept.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ RECEIVED_SCHEMA = (
     "CurrentCharge double, VoltageCharge double, CurrentLoad double, VoltageLoad double, Duration double, "
     "AmbientTemperature int, Idx int, RunGroup int"
 )
-# Runs whose readings share a folder of the received log.
+# Runs of a profile whose readings share a folder of the received log.
 RUNS_PER_GROUP = 1000
-RECEIVED_PARTITIONS = ("RunGroup",)
+RECEIVED_PARTITIONS = ("Profile", "RunGroup")
 
 
 def stamp_runs(batch: DataFrame, runs_dim: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def stamp_runs(batch: DataFrame, runs_dim: DataFrame) -> DataFrame:
 def recompute(received: DataFrame, touched: DataFrame, profile: str) -> DataFrame:
     """Summaries of the touched runs of ``profile`` over all their received readings.
 
-    The received log is partitioned by groups of runs, so Spark can skip the folders of other groups.
+    The received log is partitioned by profile and groups of runs, so Spark skips the folders of the
+    other profile and can skip those of other groups.
     """
     mine = touched.where(F.col("Profile") == profile).select("RunGroup", "Idx")
     rows = received.where(F.col("Profile") == profile).join(mine, ["RunGroup", "Idx"], "left_semi")
@@ -79,8 +80,9 @@ def start_gold_upsert(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Each group's readings are brought together first, or every task would write a file for every group.
-        received.write(stamp_runs(batch, runs_dim).hint("rebalance", F.col("RunGroup")), batch_id)
+        # Each folder's readings are brought together first, or every task would write a file for every folder.
+        stamped = stamp_runs(batch, runs_dim)
+        received.write(stamped.hint("rebalance", *[F.col(c) for c in RECEIVED_PARTITIONS]), batch_id)
         everything = received.read(spark, RECEIVED_SCHEMA)
         arrived = everything.where(F.col(BATCH_COLUMN) == batch_id)
         touched = arrived.select("RunGroup", "Idx", "Profile").distinct().persist()
