@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellcycles.operators.quantiles import exact_medians
 from cellcycles.operators.ranking import ordinal
+from cellcycles.plans import refresh
 from cellcycles.plans.store import Store
 from cellcycles.schemas import ALL_TABLES
 
@@ -82,3 +83,26 @@ def test_rows_are_counted_while_they_are_written(spark, tmp_path, monkeypatch):
     assert store.count(table) == 0
     other = Store(spark, str(tmp_path), database="counted")
     assert other.count(table) == 0
+
+
+def test_reconciliation_reads_only_bronze_and_finds_lost_rows(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path), database="reconciled")
+    refresh.declare_tables(store)
+
+    def write(table, column, *values):
+        names = [f.name for f in store.read(table).schema]
+        rows = spark.createDataFrame([tuple(v if c == column else None for c in names) for v in values], store.read(table).schema)
+        store.overwrite(table, rows)
+
+    write("Bronze_NASA_charge", "Idx", 1, 1, 2, None)
+    write("Silver_NASA_charge", "Idx", 1, 1, 2, None)
+    write("Gold_NASA_charge_cycles", "CycleNumber", 1, 2)
+    write("Bronze_NASA_impedance", "Idx", 3, 4)
+    write("Silver_NASA_impedance", "Idx", 3)
+    opened, read = [], store.read
+    monkeypatch.setattr(store, "read", lambda table: opened.append(table) or read(table))
+    found = {r.bronze_table: tuple(r)[1:] for r in refresh.row_count_reconciliation(store).collect()}
+    assert found.pop("Bronze_NASA_charge") == (4, 4, 2, 2, True)
+    assert found.pop("Bronze_NASA_impedance") == (2, 1, 2, None, False)
+    assert set(found.values()) == {(0, 0, 0, 0, True)}
+    assert all(table.startswith("Bronze_") for table in opened)
